@@ -11,7 +11,7 @@ from viewstream.functions.timekeys import (
 )
 from viewstream.functions.options import pick_option
 from viewstream.functions.labels import drop_label, label_value, render_labels
-from viewstream.functions.payload import decode_page_view, encode_page_view
+from viewstream.functions.payload import decode_page_views, encode_page_view
 
 __all__ = [
     "day_key",
@@ -24,6 +24,6 @@ __all__ = [
     "drop_label",
     "label_value",
     "render_labels",
-    "decode_page_view",
+    "decode_page_views",
     "encode_page_view",
 ]

@@ -23,7 +23,7 @@ in the order above gives ``<field>_missing`` (absent or null) or
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VALID = "valid"
@@ -39,75 +39,63 @@ _FLOATING = ("FLOAT", "DOUBLE")
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
-def _field(doc: Column, name: str) -> tuple[Column, Column, Column]:
-    """The field as a variant, its type name, and whether it is absent or null."""
-    value = F.variant_get(doc, f"$.{name}", "variant")
-    kind = F.schema_of_variant(value)
-    missing = value.isNull() | (kind == F.lit("VOID"))
-    return value, kind, missing
+def _kind_is_number(kind: Column) -> Column:
+    return kind.isin(*_INTEGRAL, *_FLOATING) | kind.startswith("DECIMAL")
 
 
-def _event_time(value: Column, kind: Column) -> Column:
-    text = F.variant_get(value, "$", "string")
-    well_formed = (kind == F.lit("STRING")) & text.rlike(_EVENT_TIME)
-    # The seconds part is parsed with an explicit UTC offset, so the session
-    # time zone plays no part; a strict parse rejects 2026-02-30 or 24:00:00.
-    seconds = F.try_to_timestamp(F.concat(F.substring(text, 1, 19), F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
-    millis = F.coalesce(F.rpad(F.substring(text, 21, 3), 3, "0"), F.lit("000"))
-    millis = F.when(F.length(text) > 19, millis).otherwise(F.lit("000")).cast("bigint")
-    return F.when(well_formed & seconds.isNotNull(), F.timestamp_millis(F.unix_millis(seconds) + millis))
-
-
-def decode_page_view(value: Column | str) -> Column:
-    """A struct of the four decoded fields and ``reason``.
+def decode_page_views(df: DataFrame, value: str = "value") -> DataFrame:
+    """``df`` with the four decoded fields and ``reason`` added as columns.
 
     ``reason`` is ``valid`` for a valid message; the fields are null unless
-    the message is valid.
+    the message is valid. The work is laid out as successive projections, so
+    the payload is parsed once and each field inspected once; one nested
+    expression would repeat the parse inside every branch that needs it.
     """
-    raw = F.col(value) if isinstance(value, str) else value
-    text = raw.cast("string")
+    text = F.col(value).cast("string")
     is_object = F.is_valid_utf8(text) & text.rlike(r"^[ \t\r\n]*\{")
-    doc = F.when(is_object, F.try_parse_json(text))
-
-    uid_v, uid_k, uid_missing = _field(doc, "user_id")
-    pc_v, pc_k, pc_missing = _field(doc, "postcode")
-    ts_v, ts_k, ts_missing = _field(doc, "timestamp")
-    wp_v, wp_k, wp_missing = _field(doc, "webpage")
-
-    numeric_text = F.variant_get(uid_v, "$", "string")
-    uid_kind_numeric = uid_k.isin(*_INTEGRAL, *_FLOATING) | uid_k.startswith("DECIMAL")
-    uid_number = F.when(uid_kind_numeric, F.try_variant_get(uid_v, "$", "decimal(38,9)")).when(
-        (uid_k == F.lit("STRING")) & numeric_text.rlike(_JSON_NUMBER),
-        numeric_text.try_cast("decimal(38,9)"),
-    )
-    uid_ok = (uid_number == F.floor(uid_number)) & uid_number.between(_INT_MIN, _INT_MAX)
-    user_id = F.when(uid_ok, uid_number.cast("int"))
-
-    postcode = F.when(pc_k == F.lit("STRING"), F.variant_get(pc_v, "$", "string"))
-    webpage = F.when(wp_k == F.lit("STRING"), F.variant_get(wp_v, "$", "string"))
-    event_time = _event_time(ts_v, ts_k)
-
-    reason = (
-        F.when(doc.isNull(), F.lit(UNDECODABLE))
-        .when(uid_missing, F.lit("user_id_missing"))
-        .when(user_id.isNull(), F.lit("user_id_invalid"))
-        .when(pc_missing, F.lit("postcode_missing"))
-        .when(postcode.isNull(), F.lit("postcode_invalid"))
-        .when(ts_missing, F.lit("timestamp_missing"))
-        .when(event_time.isNull(), F.lit("timestamp_invalid"))
-        .when(wp_missing, F.lit("webpage_missing"))
-        .when(webpage.isNull(), F.lit("webpage_invalid"))
-        .otherwise(F.lit(VALID))
-    )
-    ok = reason == F.lit(VALID)
-    return F.struct(
-        F.when(ok, user_id).alias("user_id"),
-        F.when(ok, postcode).alias("postcode"),
-        F.when(ok, event_time).alias("timestamp"),
-        F.when(ok, webpage).alias("webpage"),
-        reason.alias("reason"),
+    staged = df.withColumn("_doc", F.when(is_object, F.try_parse_json(text)))
+
+    staged = staged.select("*", *[F.variant_get("_doc", f"$.{f}", "variant").alias(f"_{f}_v") for f in FIELDS])
+    staged = staged.select("*", *[F.schema_of_variant(f"_{f}_v").alias(f"_{f}_k") for f in FIELDS])
+
+    uid_text = F.variant_get("_user_id_v", "$", "string")
+    uid_number = F.when(
+        _kind_is_number(F.col("_user_id_k")), F.try_variant_get("_user_id_v", "$", "decimal(38,9)")
+    ).when((F.col("_user_id_k") == F.lit("STRING")) & uid_text.rlike(_JSON_NUMBER), uid_text.try_cast("decimal(38,9)"))
+    ts_text = F.variant_get("_timestamp_v", "$", "string")
+    staged = staged.select(
+        "*",
+        uid_number.alias("_uid_number"),
+        F.when(F.col("_timestamp_k") == F.lit("STRING"), ts_text).alias("_ts_text"),
+        F.when(F.col("_postcode_k") == F.lit("STRING"), F.variant_get("_postcode_v", "$", "string")).alias("_postcode"),
+        F.when(F.col("_webpage_k") == F.lit("STRING"), F.variant_get("_webpage_v", "$", "string")).alias("_webpage"),
     )
 
+    n = F.col("_uid_number")
+    whole = (n == F.floor(n)) & n.between(_INT_MIN, _INT_MAX)
+    ts = F.col("_ts_text")
+    # The seconds part is parsed with an explicit UTC offset, so the session
+    # time zone plays no part; a strict parse rejects 2026-02-30 or 24:00:00.
+    seconds = F.try_to_timestamp(F.concat(F.substring(ts, 1, 19), F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
+    millis = F.when(F.length(ts) > 19, F.rpad(F.substring(ts, 21, 3), 3, "0")).otherwise(F.lit("000")).cast("bigint")
+    event_time = F.when(ts.rlike(_EVENT_TIME), F.timestamp_millis(F.unix_millis(seconds) + millis))
+    staged = staged.select("*", F.when(whole, n.cast("int")).alias("_user_id"), event_time.alias("_timestamp"))
+
+    def missing(f: str) -> Column:
+        return F.col(f"_{f}_v").isNull() | (F.col(f"_{f}_k") == F.lit("VOID"))
+
+    reason = F.when(F.col("_doc").isNull(), F.lit(UNDECODABLE))
+    for f in FIELDS:
+        reason = reason.when(missing(f), F.lit(f"{f}_missing")).when(F.col(f"_{f}").isNull(), F.lit(f"{f}_invalid"))
+    staged = staged.withColumn("reason", reason.otherwise(F.lit(VALID)))
+
+    ok = F.col("reason") == F.lit(VALID)
+    decoded = F.struct(*[F.when(ok, F.col(f"_{f}")).alias(f) for f in FIELDS], F.col("reason"))
+    # Emitting the decoded row through a one-row generator keeps filters on
+    # ``reason`` above it: pushed below, such a filter would inline the whole
+    # decode into its predicate and run the parse once per branch.
+    return staged.select(*df.columns, F.inline(F.array(decoded)))
+
 
 # How event times are written in messages and JSON archives.
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSS"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewstream.functions.payload import VALID, decode_page_view
+from viewstream.functions.payload import FIELDS, VALID, decode_page_views
 from viewstream.schemas import MESSAGE_SCHEMA
 
 TOPIC = "page_views"
@@ -69,9 +69,13 @@ def read_export_stream(
     return reader.load(path).select(*MESSAGE_COLUMNS)
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """The records with a ``decoded`` struct: the page view and its ``reason``."""
-    return messages.withColumn("decoded", decode_page_view("value"))
+def split_messages(messages: DataFrame) -> DataFrame:
+    """All records with the decoded fields and ``reason`` as flat columns.
+
+    One decode serves both the archive and the quarantine: the two outputs
+    filter this frame on ``reason``.
+    """
+    return decode_page_views(messages.select(*MESSAGE_COLUMNS))
 
 
 def valid_page_views(messages: DataFrame, keep: tuple[str, ...] = ("topic_partition", "msg_offset")) -> DataFrame:
@@ -80,36 +84,9 @@ def valid_page_views(messages: DataFrame, keep: tuple[str, ...] = ("topic_partit
     Redelivered copies each give a row; there is no de-duplication, because
     the topic has no event id and equal views are separate views.
     """
-    decoded = decode_messages(messages)
-    return decoded.where(F.col("decoded.reason") == F.lit(VALID)).select(
-        *keep,
-        F.col("decoded.user_id").alias("user_id"),
-        F.col("decoded.postcode").alias("postcode"),
-        F.col("decoded.timestamp").alias("timestamp"),
-        F.col("decoded.webpage").alias("webpage"),
-    )
+    return split_messages(messages).where(F.col("reason") == F.lit(VALID)).select(*keep, *FIELDS)
 
 
 def invalid_messages(messages: DataFrame) -> DataFrame:
     """Every message that does not decode to a valid page view, with its reason."""
-    decoded = decode_messages(messages)
-    return decoded.where(F.col("decoded.reason") != F.lit(VALID)).select(
-        *MESSAGE_COLUMNS, F.col("decoded.reason").alias("reason")
-    )
-
-
-def split_messages(messages: DataFrame) -> DataFrame:
-    """All records with the decoded fields and ``reason`` as flat columns.
-
-    One decode serves both the archive and the quarantine: the two outputs
-    filter this frame on ``reason``.
-    """
-    decoded = decode_messages(messages)
-    return decoded.select(
-        *MESSAGE_COLUMNS,
-        F.col("decoded.user_id").alias("user_id"),
-        F.col("decoded.postcode").alias("postcode"),
-        F.col("decoded.timestamp").alias("timestamp"),
-        F.col("decoded.webpage").alias("webpage"),
-        F.col("decoded.reason").alias("reason"),
-    )
+    return split_messages(messages).where(F.col("reason") != F.lit(VALID)).select(*MESSAGE_COLUMNS, "reason")
