@@ -34,22 +34,28 @@ CANDIDATE_DELAYS = (0, 1, 5, 10, 30, 60, 300)
 
 
 def with_prior_max(valid: DataFrame, bucket_seconds: int = 1) -> DataFrame:
-    """Adds ``prior_max``: the largest event time of valid messages before each one."""
+    """Adds ``prior_max``, the largest event time of valid messages before each
+    one, and ``final_max``, the largest event time of all of them."""
     size = bucket_seconds * 1_000_000
     micros = F.unix_micros("log_time")
     bucketed = valid.withColumn("arrival_bucket", micros - F.pmod(micros, F.lit(size)))
 
-    per_bucket = bucketed.groupBy("arrival_bucket").agg(F.max("timestamp").alias("bucket_max"))
-    # One row per arrival bucket: bounded by the time span the topic covers.
-    earlier = Window.orderBy("arrival_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("arrival_bucket", F.max("bucket_max").over(earlier).alias("before_bucket"))
-
     in_bucket = (
         Window.partitionBy("arrival_bucket")
         .orderBy(*ARRIVAL_ORDER)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     running = bucketed.withColumn("within_bucket", F.max("timestamp").over(in_bucket))
+    # The bucket maxima come from the same frame, already partitioned by bucket:
+    # both uses share one shuffle, and the input is decoded once.
+    per_bucket = running.groupBy("arrival_bucket").agg(F.max("timestamp").alias("bucket_max"))
+    # One row per arrival bucket: bounded by the time span the topic covers.
+    earlier = Window.orderBy("arrival_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_bucket.select(
+        "arrival_bucket",
+        F.max("bucket_max").over(earlier).alias("before_bucket"),
+        F.max("bucket_max").over(Window.partitionBy()).alias("final_max"),
+    )
     joined = running.join(prefix, "arrival_bucket", "left")
     return joined.withColumn("prior_max", F.greatest("before_bucket", "within_bucket")).drop(
         "arrival_bucket", "before_bucket", "within_bucket"
@@ -61,7 +67,8 @@ def watermark_from(prior_max, delay_seconds: int):
 
 
 def with_watermark(valid: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECONDS, window_seconds: int = 60) -> DataFrame:
-    """Adds ``watermark``, ``window`` (the one-minute window end) and ``late``."""
+    """Adds ``watermark``, ``window`` (the one-minute window end), ``late``, and
+    ``closed``: whether the window closes before the input ends."""
     marked = with_prior_max(valid)
     watermark = watermark_from(F.col("prior_max"), delay_seconds)
     end = window_end("timestamp", window_seconds)
@@ -70,12 +77,8 @@ def with_watermark(valid: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECONDS,
         watermark.alias("watermark"),
         end.alias("window"),
         F.coalesce(end <= watermark, F.lit(False)).alias("late"),
-    ).drop("prior_max")
-
-
-def closed_before(valid: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECONDS):
-    """The final watermark as a scalar subquery: largest event time less the delay."""
-    return valid.select(watermark_from(F.max("timestamp"), delay_seconds)).scalar()
+        (end <= watermark_from(F.col("final_max"), delay_seconds)).alias("closed"),
+    ).drop("prior_max", "final_max")
 
 
 def delay_coverage(valid: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS, window_seconds: int = 60) -> DataFrame:
@@ -84,7 +87,7 @@ def delay_coverage(valid: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS, w
     One pass computes every delay's count as a conditional sum; the result is
     then unpivoted to one row per delay.
     """
-    marked = with_prior_max(valid)
+    marked = with_prior_max(valid).drop("final_max")
     end = window_end("timestamp", window_seconds)
     sums = [
         F.sum(F.when(end <= watermark_from(F.col("prior_max"), d), 1).otherwise(0)).cast("bigint").alias(f"late_{d}")

@@ -100,10 +100,8 @@ def late_events(spark: SparkSession, root: str) -> DataFrame:
     of its counts, among windows that close before the input ends; they
     still go to the raw archive.
     """
-    valid = _arrivals(spark, root)
-    marked = lateness.with_watermark(valid)
-    final = lateness.closed_before(valid)
-    return marked.where(F.col("late") & (F.col("window") <= final)).select(
+    marked = lateness.with_watermark(_arrivals(spark, root))
+    return marked.where(F.col("late") & F.col("closed")).select(
         "topic_partition", "msg_offset", "postcode", "timestamp", "window"
     )
 
