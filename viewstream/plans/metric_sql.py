@@ -2,7 +2,7 @@
 
 # Labels rendered as sorted name=value pairs.
 _SERIES = """
-  SELECT metric, array_to_string(list_transform(list_sort(list_transform(labels, x -> x.name || '=' || x.value)), y -> y), ',') AS labels,
+  SELECT metric, array_to_string(list_sort(list_transform(labels, lambda x: x.name || '=' || x.value)), ',') AS labels,
          epoch_ms(ts) AS t, any_value(value) AS value
   FROM metric_samples WHERE {where}
   GROUP BY 1, 2, 3
@@ -10,8 +10,9 @@ _SERIES = """
 
 # Every counter reset, any job.
 COUNTER_RESETS_SQL = f"""
-WITH s AS ({_SERIES.format(where="(metric LIKE '%\\_total' ESCAPE '\\' OR metric LIKE '%\\_sum' ESCAPE '\\') AND NOT isnan(value)")}),
-     l AS (SELECT *, lag(value) OVER (PARTITION BY metric, labels ORDER BY t) AS previous_value FROM s)
+WITH s AS ({_SERIES.format(where="(metric LIKE '%\\_total' ESCAPE '\\' OR metric LIKE '%\\_sum' ESCAPE '\\')")}),
+     l AS (SELECT *, lag(value) OVER (PARTITION BY metric, labels ORDER BY t) AS previous_value
+           FROM s WHERE CAST(value AS VARCHAR) <> 'nan')
 SELECT metric, labels, make_timestamp(t * 1000) AS ts, previous_value, value FROM l WHERE value < previous_value
 """
 
