@@ -48,7 +48,7 @@ def test_null_required_column_fails_the_write(spark, scratch):
 def test_compaction_keeps_rows_and_merges_files(spark, scratch, sf0001):
     src, dst = f"{scratch}/src", f"{scratch}/dst"
     df = read_table(spark, sf0001, "view_archive")
-    append_partitioned(df.repartition(4), src, max_records_per_file=5)
+    append_partitioned(df.repartition(4), src, max_records_per_file=5, cluster=False)
     compact(spark, src, dst, RAW_SCHEMA)
     back = read_archive(spark, dst, RAW_SCHEMA)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
@@ -79,3 +79,25 @@ def test_published_partitions_become_visible(spark, scratch, sf0001):
     publish_partitions(spark, name)
     assert spark.table(name).count() == df.count()
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_upsert_rewrites_only_changed_partitions(spark, scratch):
+    from viewstream.schemas import COUNT_SCHEMA
+    from viewstream.sinks.files import upsert_count_archive
+
+    def t(h, m):
+        return dt.datetime(2024, 1, 1, h, m, tzinfo=UTC)
+
+    stored = [
+        ("A", t(0, 5), 3, "2024-01-01", "00"),
+        ("A", t(0, 5), 4, "2024-01-01", "00"),  # written twice after a restart
+        ("B", t(1, 0), 2, "2024-01-01", "00"),  # keyed by the window start: belongs in hour 01
+        ("C", t(2, 7), 5, "2024-01-01", "02"),  # untouched
+    ]
+    append_partitioned(spark.createDataFrame(stored, COUNT_SCHEMA), scratch)
+    untouched_before = sorted(glob.glob(f"{_local(scratch)}/day=2024-01-01/hour=02/*"))
+    recounts = spark.createDataFrame([("A", t(0, 5), 4), ("D", t(1, 30), 1)], "postcode string, window timestamp, views bigint")
+    upsert_count_archive(spark, scratch, recounts)
+    back = {(r.postcode, r.window.strftime("%H:%M"), r.views, r.hour) for r in read_archive(spark, scratch, COUNT_SCHEMA).collect()}
+    assert back == {("A", "00:05", 4, "00"), ("B", "01:00", 2, "01"), ("C", "02:07", 5, "02"), ("D", "01:30", 1, "01")}
+    assert sorted(glob.glob(f"{_local(scratch)}/day=2024-01-01/hour=02/*")) == untouched_before

@@ -22,7 +22,12 @@ FILL_FACTOR = 0.8
 SAMPLE_ROWS = 20_000
 
 
-def _writer(df: DataFrame, fmt: str, max_records_per_file: int | None = None):
+def _writer(df: DataFrame, fmt: str, max_records_per_file: int | None = None, cluster: bool = True):
+    if cluster:
+        # Gather each partition's rows before writing, so a partition is
+        # written by one task (or a few, when adaptive execution splits an
+        # oversized one) instead of by every task that holds some of its rows.
+        df = df.hint("rebalance", *PARTITION_KEYS)
     writer = df.write.format(fmt).partitionBy(*PARTITION_KEYS)
     if fmt == "json":
         writer = writer.options(**JSON_OPTIONS)
@@ -31,9 +36,11 @@ def _writer(df: DataFrame, fmt: str, max_records_per_file: int | None = None):
     return writer
 
 
-def append_partitioned(df: DataFrame, path: str, fmt: str = "json", max_records_per_file: int | None = None) -> None:
+def append_partitioned(
+    df: DataFrame, path: str, fmt: str = "json", max_records_per_file: int | None = None, cluster: bool = True
+) -> None:
     """Appends ``df`` under ``day=YYYY-MM-DD/hour=HH`` folders; existing files stay."""
-    _writer(df, fmt, max_records_per_file).mode("append").save(path)
+    _writer(df, fmt, max_records_per_file, cluster).mode("append").save(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, fmt: str = "json", max_records_per_file: int | None = None) -> None:
@@ -108,7 +115,7 @@ def compact(
         for day, hour in partitions:
             wanted = wanted | ((F.col("day") == F.lit(day)) & (F.col("hour") == F.lit(hour)))
         df = df.where(wanted)
-    overwrite_partitions(df.hint("rebalance", *PARTITION_KEYS), destination, fmt)
+    overwrite_partitions(df, destination, fmt)
 
 
 def register_partitioned_table(spark: SparkSession, name: str, path: str, schema, fmt: str = "json") -> None:
@@ -131,3 +138,41 @@ def publish_partitions(spark: SparkSession, name: str) -> None:
     waiting for the hour to close; no success marker is needed.
     """
     spark.catalog.recoverPartitions(name)
+
+
+def _delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Removes a scratch folder this module created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+def upsert_count_archive(spark: SparkSession, path: str, recounts: DataFrame, fmt: str = "json") -> list[tuple[str, str]]:
+    """Merges recounts into the count archive at ``path``, rewriting only changed partitions.
+
+    The merged table keeps, per ``(postcode, window)``, the recount where there
+    is one and else the largest stored count, with keys recomputed from the
+    window end. Only the partitions holding a row that differs between the
+    stored and the merged table are written. Their new rows are first staged
+    in a scratch folder, so the final write does not read the folders it
+    replaces. A partition whose rows all move elsewhere keeps its stale rows.
+    Returns the ``(day, hour)`` partitions rewritten.
+    """
+    from viewstream.operators.reconcile import merge_recounts
+    from viewstream.schemas import COUNT_COLUMNS, COUNT_SCHEMA
+    from viewstream.session import run_folder
+    from viewstream.sources.archive import read_archive
+
+    stored = read_archive(spark, path, COUNT_SCHEMA, fmt).select(*COUNT_COLUMNS)
+    merged = merge_recounts(stored, recounts)
+    changed = stored.exceptAll(merged).unionByName(merged.exceptAll(stored))
+    touched = changed.select(*PARTITION_KEYS).distinct()
+    rows = merged.join(touched, list(PARTITION_KEYS), "left_semi").select(*COUNT_COLUMNS)
+    staging = run_folder(spark, "upsert-staging")
+    rows.write.parquet(staging)
+    staged = spark.read.parquet(staging)
+    overwrite_partitions(staged, path, fmt)
+    # The partition list is small: bounded by the hours the archive spans.
+    rewritten = [(r["day"], r["hour"]) for r in staged.select(*PARTITION_KEYS).distinct().collect()]
+    _delete_own_folder(spark, staging)
+    return rewritten
