@@ -111,3 +111,22 @@ def test_sql_stream_runs_user_sql(spark, sf0001):
     out = stream_jobs.sql_stream(spark, sf0001)
     assert set(out.columns) == {"postcode", "window", "views"}
     assert out.count() > 0
+
+
+def test_main_job_over_restarts_keeps_outputs_in_step(spark, scratch, sf0001):
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    for i, chunk in enumerate(_chunks(spark, sf0001, 3)):
+        chunk.write.parquet(f"{landing}/chunk={i}")
+        q = pipeline.start_ingest_and_count(read_export_stream(spark, landing), out, ck, trigger={"availableNow": True})
+        q.awaitTermination()
+        assert q.exception() is None
+    raw = pipeline.read_output(spark, out, pipeline.RAW)
+    expected = topic_jobs.enrich_events(spark, sf0001)
+    assert raw.exceptAll(expected).count() == 0 and expected.exceptAll(raw).count() == 0
+    counts = pipeline.read_output(spark, out, pipeline.AGG).collect()
+    keys = [(r.postcode, r.window) for r in counts]
+    assert len(keys) == len(set(keys))
+    full = {(r.postcode, r.window): r.views for r in topic_jobs.views_per_minute(spark, sf0001).collect()}
+    assert all(0 < r.views <= full[(r.postcode, r.window)] for r in counts)
+    quarantined = pipeline.read_output(spark, out, pipeline.QUARANTINE).count()
+    assert quarantined + expected.count() == read_table(spark, sf0001, "view_messages").count()
