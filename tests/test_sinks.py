@@ -2,10 +2,8 @@
 
 import datetime as dt
 import glob
-import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from viewstream.operators.checks import enforce_not_null
 from viewstream.schemas import RAW_SCHEMA

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewstream.functions.timekeys import day_key, hour_key
-from viewstream.operators import anomaly, checks, counts, reconcile, reports
+from viewstream.operators import anomaly, checks, reconcile, reports
 from viewstream.schemas import COUNT_SCHEMA, RAW_REQUIRED, RAW_SCHEMA
 from viewstream.session import run_folder
 from viewstream.sinks.files import file_report, overwrite_partitions, write_bounded
@@ -148,6 +148,3 @@ def bounded_files(spark: SparkSession, root: str) -> DataFrame:
         "day", "hour", "rows", F.col("files").cast("bigint"), F.col("max_file_bytes").cast("bigint")
     )
 
-
-def views_per_minute_from_archive(spark: SparkSession, root: str) -> DataFrame:
-    return counts.views_per_window(archive(spark, root), counts.MINUTE)
