@@ -66,3 +66,11 @@ def test_pick_option_every_list(spark, sf0001):
         for d in draws:
             want.append((name, d.postcode_index, opts[abs(d.postcode_index) % len(opts)] if opts else None))
     assert got == sorted(want, key=lambda r: (r[0], r[1], r[2] is None, r[2] or ""))  or sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_synthetic_events_shape(spark, sf0001):
+    a = traffic_jobs.synthetic_events(spark, sf0001, rows=5000, seed=1)
+    assert a.exceptAll(traffic_jobs.synthetic_events(spark, sf0001, rows=5000, seed=1)).count() == 0
+    stats = a.agg(F.min("user_id"), F.max("user_id"), F.min("postcode_index"), F.max("postcode_index"), F.count("*")).first()
+    assert stats[0] >= 0 and stats[1] <= 1000 and stats[4] == 5000
+    assert stats[2] < -(2**30) and stats[3] > 2**30
