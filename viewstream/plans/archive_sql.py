@@ -148,3 +148,19 @@ FROM s FULL OUTER JOIN a USING (postcode, "window")
 PARTITION_ROWS_SQL = """
 SELECT day, hour, count(*) AS rows FROM view_archive GROUP BY day, hour
 """
+
+# Minute counts of the archive's closed windows: ends at or before the largest time less 5 s.
+CLOSED_ARCHIVE_COUNTS_SQL = f"""
+SELECT * FROM ({ARCHIVE_MINUTE_COUNTS_SQL})
+WHERE "window" <= (SELECT max("timestamp" AT TIME ZONE 'UTC') - INTERVAL 5 SECOND FROM view_archive)
+"""
+
+# The archive's rows exactly as stored.
+ARCHIVE_ROWS_SQL = """
+SELECT user_id, postcode, "timestamp" AT TIME ZONE 'UTC' AS "timestamp", webpage, day, hour FROM view_archive
+"""
+
+# The count archive's rows exactly as stored.
+COUNT_ROWS_SQL = """
+SELECT postcode, "window" AT TIME ZONE 'UTC' AS "window", views, day, hour FROM view_counts
+"""
