@@ -35,7 +35,8 @@ def select_series(
     """Samples of the selected series, one per series and scrape time.
 
     ``labels_text`` renders the label set; repeated samples at one time count
-    once and, unless ``keep_nan``, NaN samples are ignored.
+    once, keeping the largest value, and, unless ``keep_nan``, NaN samples are
+    ignored.
     """
     df = samples
     if metric is not None:
