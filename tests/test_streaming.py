@@ -130,3 +130,35 @@ def test_main_job_over_restarts_keeps_outputs_in_step(spark, scratch, sf0001):
     assert all(0 < r.views <= full[(r.postcode, r.window)] for r in counts)
     quarantined = pipeline.read_output(spark, out, pipeline.QUARANTINE).count()
     assert quarantined + expected.count() == read_table(spark, sf0001, "view_messages").count()
+
+
+def test_stream_partitions_are_published_after_commit(spark, scratch, sf0001):
+    import time
+
+    from viewstream.operators.counts import enrich_events
+    from viewstream.schemas import RAW_SCHEMA
+    from viewstream.sinks.files import register_partitioned_table, start_bounded_stream
+    from viewstream.sources.topic import valid_page_views
+    from viewstream.streaming.publishing import PartitionPublisher
+
+    landing, out = f"{scratch}/landing", f"{scratch}/archive"
+    read_table(spark, sf0001, "view_messages").write.parquet(landing)
+    name = "published_stream_table"
+    register_partitioned_table(spark, name, out, RAW_SCHEMA)
+    rows = enrich_events(valid_page_views(read_export_stream(spark, landing), keep=()))
+    query = start_bounded_stream(rows, out, f"{scratch}/ck", max_records_per_file=100, interval="1 second")
+    listener = PartitionPublisher(spark, name, str(query.id))
+    spark.streams.addListener(listener)
+    try:
+        query.processAllAvailable()
+        expected = topic_jobs.enrich_events(spark, sf0001).count()
+        deadline = time.time() + 60
+        while spark.table(name).count() < expected and time.time() < deadline:
+            time.sleep(0.5)
+        assert spark.table(name).count() == expected
+    finally:
+        query.stop()
+        spark.streams.removeListener(listener)
+        spark.sql(f"DROP TABLE {name}")
+    report = spark.read.schema(RAW_SCHEMA).json(out).groupBy("day", "hour", "_metadata.file_path").count()
+    assert report.agg({"count": "max"}).first()[0] <= 100

@@ -176,3 +176,31 @@ def upsert_count_archive(spark: SparkSession, path: str, recounts: DataFrame, fm
     rewritten = [(r["day"], r["hour"]) for r in staged.select(*PARTITION_KEYS).distinct().collect()]
     _delete_own_folder(spark, staging)
     return rewritten
+
+
+def start_bounded_stream(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    max_records_per_file: int,
+    interval: str = "1 minute",
+    fmt: str = "json",
+):
+    """Starts a partitioned file sink whose files stay small and young.
+
+    Each micro-batch closes every file it opened, so a trigger ``interval`` of
+    at most one minute bounds a file's age; ``max_records_per_file`` (from
+    ``records_per_file`` on a sample) bounds its size.
+    """
+    writer = (
+        df.writeStream.format(fmt)
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .option("maxRecordsPerFile", str(max_records_per_file))
+        .partitionBy(*PARTITION_KEYS)
+        .outputMode("append")
+        .trigger(processingTime=interval)
+    )
+    if fmt == "json":
+        writer = writer.options(**JSON_OPTIONS)
+    return writer.start()
