@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from viewstream.functions.timekeys import day_key, hour_start
 
-# White space removed when comparing postcode spellings: Java's \s plus every
-# Unicode space separator, which includes the no-break space U+00A0.
-POSTCODE_SPACE = r"[\s\p{Z}]"
+# White space removed when comparing postcode spellings: ASCII white space,
+# the separators U+001C to U+001F, next line U+0085, and every Unicode space
+# separator, which includes the no-break space U+00A0.
+POSTCODE_SPACE = r"[\s\x{1C}-\x{1F}\x{85}\p{Z}]"
 
 
 def top_pages(archive: DataFrame, k: int = 3) -> DataFrame:

@@ -72,7 +72,7 @@ FROM view_archive WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
 # Canonical postcodes reached from several stored spellings.
 SPELLING_VARIANTS_SQL = """
 WITH per AS (
-  SELECT postcode, upper(regexp_replace(postcode, '[\\s\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]', '', 'g')) AS canonical,
+  SELECT postcode, upper(regexp_replace(postcode, '[\\s\\x{001C}-\\x{001F}\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]', '', 'g')) AS canonical,
          count(*) AS n
   FROM view_archive WHERE postcode IS NOT NULL GROUP BY postcode)
 SELECT canonical, count(*) AS spellings, sum(n) AS rows,
