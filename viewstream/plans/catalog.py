@@ -19,17 +19,31 @@ VIEWS = {
     "page_views_aggregate": "view_counts",
 }
 
+# SQL functions registered with the tables, so ad-hoc SQL derives keys and
+# labels by the same rules as the jobs: UTC day and hour keys, window ends,
+# and the label picker.
+SQL_FUNCTIONS = {
+    "day_key": "(ts TIMESTAMP) RETURNS STRING RETURN "
+    "CAST(date_from_unix_date(CAST(floor(unix_micros(ts) / 86400000000D) AS INT)) AS STRING)",
+    "hour_key": "(ts TIMESTAMP) RETURNS STRING RETURN "
+    "lpad(CAST(CAST(floor(pmod(unix_micros(ts), 86400000000L) / 3600000000D) AS INT) AS STRING), 2, '0')",
+    "window_end": "(ts TIMESTAMP, seconds INT) RETURNS TIMESTAMP RETURN "
+    "timestamp_micros(unix_micros(ts) - pmod(unix_micros(ts), seconds * 1000000L) + seconds * 1000000L)",
+    "pick_option": "(i INT, options ARRAY<STRING>) RETURNS STRING RETURN "
+    "CASE WHEN size(options) > 0 THEN try_element_at(options, CAST(pmod(abs(CAST(i AS BIGINT)), size(options)) + 1 AS INT)) END",
+}
+
 # Daily totals of the three tables side by side: valid topic views, archived
 # rows and stored window counts, by UTC date of the event or window start.
 DAILY_TOTALS_SQL = """
 WITH topic AS (
-  SELECT CAST(to_date(timestamp) AS STRING) AS day, count(*) AS topic_views
+  SELECT day_key(timestamp) AS day, count(*) AS topic_views
   FROM page_views GROUP BY 1),
 archive AS (
-  SELECT CAST(to_date(timestamp) AS STRING) AS day, count(*) AS archive_rows
+  SELECT day_key(timestamp) AS day, count(*) AS archive_rows
   FROM page_views_fs WHERE timestamp IS NOT NULL GROUP BY 1),
 stored AS (
-  SELECT CAST(to_date(window - INTERVAL 1 MINUTE) AS STRING) AS day, sum(views) AS stored_views
+  SELECT day_key(window - INTERVAL 1 MINUTE) AS day, sum(views) AS stored_views
   FROM (SELECT postcode, window, max(views) AS views FROM page_views_aggregate GROUP BY postcode, window)
   GROUP BY 1)
 SELECT day,
@@ -40,8 +54,14 @@ FROM topic FULL OUTER JOIN archive USING (day) FULL OUTER JOIN stored USING (day
 """
 
 
+def register_functions(spark: SparkSession) -> None:
+    for name, body in SQL_FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{body}")
+
+
 def register_tables(spark: SparkSession, root: str) -> list[str]:
-    """Registers the topic, page views and both archives as temp views."""
+    """Registers the topic, page views and both archives as temp views, and the SQL functions."""
+    register_functions(spark)
     for view, table in VIEWS.items():
         if table is None:
             df = valid_page_views(read_table(spark, root, "view_messages"), keep=("topic_partition", "msg_offset"))
