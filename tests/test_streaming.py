@@ -45,6 +45,7 @@ def test_late_rows_are_archived_but_not_counted(spark, scratch):
     raw = pipeline.read_output(spark, f"{scratch}/out", pipeline.RAW)
     counts = pipeline.read_output(spark, f"{scratch}/out", pipeline.AGG)
     assert raw.count() == 8
+    assert pipeline.rows_dropped_late(query) == 1
     got = {(r.postcode, r.window.strftime("%H:%M"), r.views) for r in counts.collect()}
     assert got == {("A", "00:01", 3), ("B", "00:01", 1), ("A", "00:02", 2)}
 
