@@ -46,9 +46,14 @@ def with_prior_max(valid: DataFrame, bucket_seconds: int = 1) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     running = bucketed.withColumn("within_bucket", F.max("timestamp").over(in_bucket))
-    # The bucket maxima come from the same frame, already partitioned by bucket:
-    # both uses share one shuffle, and the input is decoded once.
-    per_bucket = running.groupBy("arrival_bucket").agg(F.max("timestamp").alias("bucket_max"))
+    # The bucket maxima are read off the windowed frame, which is already
+    # partitioned by bucket. Going through the window (rather than straight
+    # to the messages) gives both uses the same shuffle, which Spark then runs
+    # once, so the input is decoded once when it carries only the columns
+    # used here.
+    per_bucket = running.groupBy("arrival_bucket").agg(
+        F.max(F.greatest("timestamp", "within_bucket")).alias("bucket_max")
+    )
     # One row per arrival bucket: bounded by the time span the topic covers.
     earlier = Window.orderBy("arrival_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select(

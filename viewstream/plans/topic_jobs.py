@@ -83,8 +83,14 @@ def lateness_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return topic_health.delay_percentiles(valid_views(spark, root, keep=("topic_partition", "log_time")))
 
 
-def _arrivals(spark: SparkSession, root: str) -> DataFrame:
-    return valid_views(spark, root, keep=("topic_partition", "msg_offset", "log_time"))
+def _arrivals(spark: SparkSession, root: str, *extra: str) -> DataFrame:
+    """Valid messages with their arrival keys, event time and ``extra`` fields only.
+
+    Keeping just the columns the watermark needs lets its two uses of the
+    bucketed messages share one shuffle, so the topic is decoded once.
+    """
+    views = valid_views(spark, root, keep=("topic_partition", "msg_offset", "log_time"))
+    return views.select("topic_partition", "msg_offset", "log_time", "timestamp", *extra)
 
 
 def event_watermark(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +106,7 @@ def late_events(spark: SparkSession, root: str) -> DataFrame:
     of its counts, among windows that close before the input ends; they
     still go to the raw archive.
     """
-    marked = lateness.with_watermark(_arrivals(spark, root))
+    marked = lateness.with_watermark(_arrivals(spark, root, "postcode"))
     return marked.where(F.col("late") & F.col("closed")).select(
         "topic_partition", "msg_offset", "postcode", "timestamp", "window"
     )
