@@ -88,6 +88,7 @@ def aggregate_scan(spark: SparkSession, root: str, day: str = CHECK_DAY, hour: s
 
 
 def aggregate_scan_day(spark: SparkSession, root: str) -> DataFrame:
+    """Stored counts filed under one day."""
     return aggregate_scan(spark, root, CHECK_DAY, None)
 
 

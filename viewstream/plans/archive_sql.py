@@ -121,6 +121,16 @@ SELECT user_id, postcode, "timestamp" AT TIME ZONE 'UTC' AS "timestamp", webpage
 FROM view_archive WHERE day = '2026-03-29' AND hour = '02'
 """
 
+RAW_SCAN_DAY_SQL = """
+SELECT user_id, postcode, "timestamp" AT TIME ZONE 'UTC' AS "timestamp", webpage, day, hour
+FROM view_archive WHERE day = '2026-03-29'
+"""
+
+AGGREGATE_SCAN_DAY_SQL = """
+SELECT postcode, "window" AT TIME ZONE 'UTC' AS "window", views, day, hour
+FROM view_counts WHERE day = '2026-03-29'
+"""
+
 AGGREGATE_SCAN_SQL = """
 SELECT postcode, "window" AT TIME ZONE 'UTC' AS "window", views, day, hour
 FROM view_counts WHERE day = '2026-03-29' AND hour = '02'
