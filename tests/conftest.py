@@ -1,9 +1,15 @@
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
+# Collected timestamps become naive datetimes in the process's local zone;
+# pinning it to UTC makes them read as the UTC times the jobs compute.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")

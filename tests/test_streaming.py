@@ -163,3 +163,30 @@ def test_stream_partitions_are_published_after_commit(spark, scratch, sf0001):
         spark.sql(f"DROP TABLE {name}")
     report = spark.read.schema(RAW_SCHEMA).json(out).groupBy("day", "hour", "_metadata.file_path").count()
     assert report.agg({"count": "max"}).first()[0] <= 100
+
+
+def test_in_order_stream_equals_batch_on_closed_windows(spark, scratch, sf0001):
+    from viewstream.operators.counts import views_per_window
+
+    # Messages re-stamped so they arrive in event-time order: nothing can be late.
+    views = topic_jobs.valid_views(spark, sf0001, keep=("topic_partition", "msg_offset"))
+    ordered = split_messages(read_table(spark, sf0001, "view_messages")).where(F.col("reason") == VALID).select(
+        "topic_partition", "msg_offset", F.col("timestamp").alias("log_time"), "value")
+    bounds = ordered.select(F.percentile_approx(F.unix_micros("log_time"), [1 / 3, 2 / 3], 10000)).first()[0]
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/counts", f"{scratch}/ck"
+    edges = [None, *bounds, None]
+    for i, (lo, hi) in enumerate(zip(edges, edges[1:])):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.unix_micros("log_time") > lo)
+        if hi is not None:
+            cond = cond & (F.unix_micros("log_time") <= hi)
+        ordered.where(cond).write.parquet(f"{landing}/chunk={i}")
+        q = pipeline.start_stream_counts(read_export_stream(spark, landing), out, ck, trigger={"availableNow": True})
+        q.awaitTermination()
+        assert q.exception() is None
+    streamed = {(r.postcode, r.window): r.views for r in pipeline.read_counts(spark, out).collect()}
+    last = views.select(F.max("timestamp")).first()[0]
+    batch = {(r.postcode, r.window): r.views for r in views_per_window(views).collect()}
+    closed = {k: v for k, v in batch.items() if k[1] <= last - dt.timedelta(seconds=5)}
+    assert streamed == closed
