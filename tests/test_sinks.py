@@ -91,11 +91,14 @@ def test_upsert_rewrites_only_changed_partitions(spark, scratch):
         ("A", t(0, 5), 4, "2024-01-01", "00"),  # written twice after a restart
         ("B", t(1, 0), 2, "2024-01-01", "00"),  # keyed by the window start: belongs in hour 01
         ("C", t(2, 7), 5, "2024-01-01", "02"),  # untouched
+        ("E", t(6, 0), 7, "2024-01-01", "05"),  # the only row of its partition, keyed by the window start
     ]
     append_partitioned(spark.createDataFrame(stored, COUNT_SCHEMA), scratch)
     untouched_before = sorted(glob.glob(f"{_local(scratch)}/day=2024-01-01/hour=02/*"))
     recounts = spark.createDataFrame([("A", t(0, 5), 4), ("D", t(1, 30), 1)], "postcode string, window timestamp, views bigint")
     upsert_count_archive(spark, scratch, recounts)
     back = {(r.postcode, r.window.strftime("%H:%M"), r.views, r.hour) for r in read_archive(spark, scratch, COUNT_SCHEMA).collect()}
-    assert back == {("A", "00:05", 4, "00"), ("B", "01:00", 2, "01"), ("C", "02:07", 5, "02"), ("D", "01:30", 1, "01")}
+    assert back == {
+        ("A", "00:05", 4, "00"), ("B", "01:00", 2, "01"), ("C", "02:07", 5, "02"), ("D", "01:30", 1, "01"), ("E", "06:00", 7, "06"),
+    }
     assert sorted(glob.glob(f"{_local(scratch)}/day=2024-01-01/hour=02/*")) == untouched_before

@@ -170,14 +170,45 @@ def upsert_count_archive(spark: SparkSession, path: str, recounts: DataFrame, fm
     rows = merged.join(touched, list(PARTITION_KEYS), "left_semi").select(*COUNT_COLUMNS)
     staging = run_folder(spark, "upsert-staging")
     rows.write.parquet(staging)
+    touched.write.parquet(f"{staging}-partitions")
     staged = spark.read.parquet(staging)
     overwrite_partitions(staged, path, fmt)
-    # The partition list is small: bounded by the hours the archive spans.
-    rewritten = [(r["day"], r["hour"]) for r in staged.select(*PARTITION_KEYS).distinct().collect()]
+    # Partitions whose rows all moved elsewhere get no new rows, so the write
+    # above leaves them alone; an overwrite of each such partition with no
+    # rows clears it. Partition lists are bounded by the hours the archive spans.
+    written = staged.select(*PARTITION_KEYS).distinct()
+    emptied = spark.read.parquet(f"{staging}-partitions").join(written, list(PARTITION_KEYS), "left_anti").collect()
+    if emptied:
+        _clear_partitions(spark, path, [(r["day"], r["hour"]) for r in emptied], fmt)
+    rewritten = [(r["day"], r["hour"]) for r in written.collect()] + [(r["day"], r["hour"]) for r in emptied]
     _delete_own_folder(spark, staging)
+    _delete_own_folder(spark, f"{staging}-partitions")
     return rewritten
 
 
+def _clear_partitions(spark: SparkSession, path: str, partitions: list[tuple[str, str]], fmt: str) -> None:
+    """Empties the given day/hour partitions of the count archive at ``path``.
+
+    Each is an ``INSERT OVERWRITE`` of one fully named partition with no rows,
+    through a temporary external table over the folder; Spark's write replaces
+    the partition's files with nothing.
+    """
+    import uuid
+
+    from viewstream.schemas import COUNT_SCHEMA
+
+    name = f"count_archive_{uuid.uuid4().hex[:12]}"
+    register_partitioned_table(spark, name, path, COUNT_SCHEMA, fmt)
+    try:
+        for day, hour in partitions:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {name} PARTITION (day = '{day}', hour = '{hour}') "
+                "SELECT CAST(NULL AS STRING), CAST(NULL AS TIMESTAMP), CAST(NULL AS BIGINT) WHERE false"
+            )
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def start_bounded_stream(
     df: DataFrame,
     path: str,
