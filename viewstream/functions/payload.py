@@ -60,8 +60,8 @@ def decode_page_views(df: DataFrame, value: str = "value") -> DataFrame:
 
     uid_text = F.variant_get("_user_id_v", "$", "string")
     uid_number = F.when(
-        _kind_is_number(F.col("_user_id_k")), F.try_variant_get("_user_id_v", "$", "decimal(38,9)")
-    ).when((F.col("_user_id_k") == F.lit("STRING")) & uid_text.rlike(_JSON_NUMBER), uid_text.try_cast("decimal(38,9)"))
+        _kind_is_number(F.col("_user_id_k")), F.try_variant_get("_user_id_v", "$", "decimal(38,18)")
+    ).when((F.col("_user_id_k") == F.lit("STRING")) & uid_text.rlike(_JSON_NUMBER), uid_text.try_cast("decimal(38,18)"))
     ts_text = F.variant_get("_timestamp_v", "$", "string")
     staged = staged.select(
         "*",
@@ -74,11 +74,19 @@ def decode_page_views(df: DataFrame, value: str = "value") -> DataFrame:
     n = F.col("_uid_number")
     whole = (n == F.floor(n)) & n.between(_INT_MIN, _INT_MAX)
     ts = F.col("_ts_text")
-    # The seconds part is parsed with an explicit UTC offset, so the session
-    # time zone plays no part; a strict parse rejects 2026-02-30 or 24:00:00.
-    seconds = F.try_to_timestamp(F.concat(F.substring(ts, 1, 19), F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
+
+    def digits(start: int, length: int) -> Column:
+        return F.substring(ts, start, length).cast("int")
+
+    year, month, day = digits(1, 4), digits(6, 2), digits(9, 2)
+    hour, minute, second = digits(12, 2), digits(15, 2), digits(18, 2)
+    # Built from its digits in UTC, so the session time zone plays no part;
+    # try_make_timestamp rejects dates such as 2026-02-30, and the range
+    # checks reject 24:00:00 and a 60th second.
+    well_formed = ts.rlike(_EVENT_TIME) & (year >= 1) & (hour < 24) & (minute < 60) & (second < 60)
+    seconds = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
     millis = F.when(F.length(ts) > 19, F.rpad(F.substring(ts, 21, 3), 3, "0")).otherwise(F.lit("000")).cast("bigint")
-    event_time = F.when(ts.rlike(_EVENT_TIME), F.timestamp_millis(F.unix_millis(seconds) + millis))
+    event_time = F.when(well_formed, F.timestamp_millis(F.unix_millis(seconds) + millis))
     staged = staged.select("*", F.when(whole, n.cast("int")).alias("_user_id"), event_time.alias("_timestamp"))
 
     def missing(f: str) -> Column:
