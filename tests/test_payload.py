@@ -36,6 +36,11 @@ CASES = [
     (b'{"user_id":1,"postcode":"x","timestamp":"2026-04-02T10:00:00Z","webpage":"p"}', "timestamp_invalid"),
     (b'{"user_id":1,"postcode":"x","timestamp":"2026-04-02 10:00:00+01:00","webpage":"p"}', "timestamp_invalid"),
     (b'{"user_id":1,"postcode":"x","timestamp":"2026-04-02 24:00:00","webpage":"p"}', "timestamp_invalid"),
+    (b'{"user_id":1,"postcode":"x","timestamp":"2026-04-02 10:00:60","webpage":"p"}', "timestamp_invalid"),
+    (b'{"user_id":1,"postcode":"x","timestamp":"0000-01-01 00:00:00","webpage":"p"}', "timestamp_invalid"),
+    (b'{"user_id":1,"postcode":"x","timestamp":"2024-02-29 23:59:59.9999","webpage":"p"}', VALID),
+    (b'{"user_id":"7.00000000001","postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":"p"}', "user_id_invalid"),
+    (b'{"user_id":-2147483648,"postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":"p"}', VALID),
     (b'{"user_id":1,"postcode":"x","timestamp":"2026-04-02 10:00:00"}', "webpage_missing"),
     (b'{"user_id":1,"postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":{"a":1}}', "webpage_invalid"),
 ]
