@@ -35,22 +35,34 @@ CANDIDATE_DELAYS = (0, 1, 5, 10, 30, 60, 300)
 
 def with_prior_max(valid: DataFrame, bucket_seconds: int = 1) -> DataFrame:
     """Adds ``prior_max``, the largest event time of valid messages before each
-    one, and ``final_max``, the largest event time of all of them."""
+    one, and ``final_max``, the largest event time of all of them.
+
+    ``valid`` should carry only the columns its caller needs: they all go
+    through one shared shuffle.
+    """
     size = bucket_seconds * 1_000_000
     micros = F.unix_micros("log_time")
-    bucketed = valid.withColumn("arrival_bucket", micros - F.pmod(micros, F.lit(size)))
+    # Only messages with an arrival time have a place in arrival order. Stated
+    # here, the condition holds in both branches below, which the join would
+    # otherwise add to one of them only.
+    bucketed = valid.withColumn("arrival_bucket", micros - F.pmod(micros, F.lit(size))).where(
+        F.col("arrival_bucket").isNotNull()
+    )
 
+    # The other columns follow the arrival keys in the sort. The arrival keys
+    # are unique, so they never decide an order, but naming them here makes
+    # the bucket branch below carry them too, so both branches share a shuffle.
+    carried = [c for c in valid.columns if c not in ARRIVAL_ORDER]
     in_bucket = (
         Window.partitionBy("arrival_bucket")
-        .orderBy(*ARRIVAL_ORDER)
+        .orderBy(*ARRIVAL_ORDER, *carried)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     running = bucketed.withColumn("within_bucket", F.max("timestamp").over(in_bucket))
     # The bucket maxima are read off the windowed frame, which is already
     # partitioned by bucket. Going through the window (rather than straight
-    # to the messages) gives both uses the same shuffle, which Spark then runs
-    # once, so the input is decoded once when it carries only the columns
-    # used here.
+    # to the messages) gives both uses the same shuffle, which Spark runs
+    # once, so the input is decoded once.
     per_bucket = running.groupBy("arrival_bucket").agg(
         F.max(F.greatest("timestamp", "within_bucket")).alias("bucket_max")
     )
