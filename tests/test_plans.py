@@ -44,3 +44,10 @@ def test_counts_aggregate_before_the_shuffle(spark, sf0001):
 def test_sql_functions_run_in_the_jvm(spark, sf0001):
     df = catalog.run_sql(spark, sf0001, "SELECT day_key(timestamp) AS d, pick_option(user_id, array('a', 'b')) AS p FROM page_views_fs")
     assert not any(op in _plan(df) for op in PYTHON_OPERATORS)
+
+
+@pytest.mark.parametrize("job", [topic_jobs.event_watermark, topic_jobs.late_events], ids=["event_watermark", "late_events"])
+def test_watermark_jobs_decode_once(spark, sf0001, job):
+    df = job(spark, sf0001)
+    df.collect()
+    assert "ReusedExchange" in _plan(df)
