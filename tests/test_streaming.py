@@ -15,6 +15,7 @@ UTC = dt.timezone.utc
 
 
 def _message(tp, off, postcode, event):
+    # A made-up page-view message for the test.
     payload = f'{{"user_id":1,"postcode":"{postcode}","timestamp":"2024-01-01 {event}","webpage":"/p"}}'
     return (tp, off, dt.datetime(2024, 1, 1, tzinfo=UTC) + dt.timedelta(seconds=off), payload.encode())
 

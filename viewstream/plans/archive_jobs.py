@@ -15,8 +15,10 @@ from viewstream.sources.archive import raw_scan as _raw_scan
 from viewstream.sources.archive import read_archive
 from viewstream.tables import read_table, table_path
 
-CHECK_DAY = "2026-03-29"
-CHECK_HOUR = "02"
+# Default partition for the scan jobs: the day the clocks change in the UK,
+# whose early hours hold rows filed under shifted keys.
+DEFAULT_DAY = "2026-03-29"
+DEFAULT_HOUR = "02"
 
 
 def archive(spark: SparkSession, root: str) -> DataFrame:
@@ -72,24 +74,24 @@ def traffic_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     return anomaly.score_minutes(backfill_counts(spark, root), baseline)
 
 
-def raw_scan(spark: SparkSession, root: str, day: str = CHECK_DAY, hour: str | None = CHECK_HOUR) -> DataFrame:
+def raw_scan(spark: SparkSession, root: str, day: str = DEFAULT_DAY, hour: str | None = DEFAULT_HOUR) -> DataFrame:
     """Raw-archive rows stored under one day and hour."""
     return _raw_scan(spark, table_path(root, "view_archive"), day, hour, fmt="parquet")
 
 
 def raw_scan_day(spark: SparkSession, root: str) -> DataFrame:
     """Raw-archive rows stored under one day."""
-    return raw_scan(spark, root, CHECK_DAY, None)
+    return raw_scan(spark, root, DEFAULT_DAY, None)
 
 
-def aggregate_scan(spark: SparkSession, root: str, day: str = CHECK_DAY, hour: str | None = CHECK_HOUR) -> DataFrame:
+def aggregate_scan(spark: SparkSession, root: str, day: str = DEFAULT_DAY, hour: str | None = DEFAULT_HOUR) -> DataFrame:
     """Stored counts filed under one day and hour."""
     return _aggregate_scan(spark, table_path(root, "view_counts"), day, hour, fmt="parquet")
 
 
 def aggregate_scan_day(spark: SparkSession, root: str) -> DataFrame:
     """Stored counts filed under one day."""
-    return aggregate_scan(spark, root, CHECK_DAY, None)
+    return aggregate_scan(spark, root, DEFAULT_DAY, None)
 
 
 def misfiled_archive_rows(spark: SparkSession, root: str) -> DataFrame:
