@@ -35,9 +35,11 @@ def test_matches_sql(spark, data_root, job, sql, scale):
     assert same_multiset(got, want)
 
 
-def test_approx_visitors_within_error(spark, sf001):
-    got = {(r[0], r[1]): r[2] for r in spark_rows(archive_jobs.approx_visitors_per_postcode_hour(spark, sf001))}
-    want = {(r[0], r[1]): r[2] for r in duckdb_rows(sf001, archive_sql.EXACT_VISITORS_SQL)}
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_approx_visitors_within_error(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    got = {(r[0], r[1]): r[2] for r in spark_rows(archive_jobs.approx_visitors_per_postcode_hour(spark, root))}
+    want = {(r[0], r[1]): r[2] for r in duckdb_rows(root, archive_sql.EXACT_VISITORS_SQL)}
     assert set(got) == set(want)
     errors = [abs(got[k] - want[k]) / want[k] for k in want]
     assert max(errors) <= 0.10

@@ -74,14 +74,19 @@ def spelling_variants(archive: DataFrame) -> DataFrame:
     )
 
 
-def approx_visitors(archive: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct visitors per postcode and UTC hour of the event time.
-
-    HyperLogLog++ sketches merge map-side, so a hot postcode costs one
-    sketch per task rather than a shuffle of its user ids.
+def distinct_visitors(archive: DataFrame) -> DataFrame:
+    """Distinct visitors per postcode and UTC hour of the event time.
+
+    The count is exact. Sketches are cheaper for large groups, but on the
+    small groups that dominate here (a handful of visitors per postcode and
+    hour) a single register collision is already a 15% error. Spark plans
+    the distinct count as two aggregations: the first removes repeat visits
+    map-side and shuffles on (postcode, hour, user), which spreads a hot
+    postcode over many tasks; the second counts the distinct users per
+    group, also partially aggregated before its shuffle.
     """
     return (
         archive.where(F.col("timestamp").isNotNull())
         .groupBy("postcode", hour_start("timestamp").alias("hour_start"))
-        .agg(F.approx_count_distinct("user_id", relative_sd).cast("bigint").alias("visitors"))
+        .agg(F.count_distinct("user_id").cast("bigint").alias("visitors"))
     )

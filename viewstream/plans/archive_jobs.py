@@ -54,8 +54,8 @@ def reconcile_hourly_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_visitors_per_postcode_hour(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct visitors per postcode and event hour."""
-    return reports.approx_visitors(archive(spark, root))
+    """Distinct visitors per postcode and event hour."""
+    return reports.distinct_visitors(archive(spark, root))
 
 
 def top_pages_per_postcode(spark: SparkSession, root: str) -> DataFrame:
