@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from viewstream.functions.options import pick_option
 
 MAX_USER_ID = 1000
-# A label list is passed to the executors inside the plan, so it must stay small.
+# Label lists travel to the executors inside the plan, so their total number
+# of labels is capped.
 MAX_OPTIONS = 100_000
-MAX_LISTS = 10_000
 
 
 def _draw(seed: int, tag: str, row_id: Column) -> Column:
@@ -99,10 +99,10 @@ def option_list(option_lists: DataFrame, name: str) -> list[str | None]:
 
 
 def all_option_lists(option_lists: DataFrame) -> list[tuple[str, list[str | None]]]:
-    """Every named list, after checking that the lists are few and short."""
-    sizes = option_lists.select(F.count(F.lit(1)).alias("lists"), F.max(F.size("options")).alias("longest")).first()
-    if sizes["lists"] > MAX_LISTS or (sizes["longest"] or 0) > MAX_OPTIONS:
-        raise ValueError("option lists too large to pass inside a plan")
+    """Every named list, after checking that all of them together stay small."""
+    total = option_lists.select(F.sum(F.greatest(F.size("options"), F.lit(0)) + F.lit(1)).alias("n")).first()["n"]
+    if (total or 0) > MAX_OPTIONS:
+        raise ValueError(f"option lists hold more than {MAX_OPTIONS} labels; too many to pass inside a plan")
     return [(r["list_name"], list(r["options"] or [])) for r in option_lists.select("list_name", "options").collect()]
 
 
