@@ -51,3 +51,9 @@ def test_watermark_jobs_decode_once(spark, sf0001, job):
     df = job(spark, sf0001)
     df.collect()
     assert "ReusedExchange" in _plan(df)
+
+
+@pytest.mark.parametrize("job", [metric_jobs.counter_rate, metric_jobs.counter_resets, metric_jobs.scrape_gaps],
+                         ids=["counter_rate", "counter_resets", "scrape_gaps"])
+def test_monitoring_jobs_shuffle_samples_once(spark, sf0001, job):
+    assert _plan(job(spark, sf0001)).count("Exchange hashpartitioning") == 1

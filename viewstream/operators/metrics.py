@@ -34,7 +34,8 @@ def select_series(
 ) -> DataFrame:
     """Samples of the selected series, one per series and scrape time.
 
-    ``labels_text`` renders the label set; repeated samples at one time count
+    ``labels_text`` renders the label set and ``span_end`` is the latest scrape
+    time selected; repeated samples at one time count
     once, keeping the largest value, and, unless ``keep_nan``, NaN samples are
     ignored.
     """
@@ -52,15 +53,25 @@ def select_series(
         df = df.where(F.coalesce(label_value("labels", nonempty_label), F.lit("")) != F.lit(""))
     if not keep_nan:
         df = df.where(~F.isnan("value"))
-    df = df.withColumn("labels_text", render_labels("labels"))
-    return df.groupBy(*SERIES, "ts").agg(F.any_value("labels").alias("labels"), F.max("value").alias("value"))
+    # The latest scrape time among the selected samples bounds the instants;
+    # it is a scalar subquery over the selection, evaluated once.
+    df = df.withColumn("labels_text", render_labels("labels")).withColumn("span_end", df.select(F.max("ts")).scalar())
+    # Placing each series' samples together once serves every later step: the
+    # de-duplication, the ``lag`` over the series and the per-instant
+    # aggregates all group by the series first, so none shuffles again. A
+    # series holds one sample per scrape, so its size is bounded by the time
+    # span it covers.
+    df = df.repartition(*SERIES)
+    return df.groupBy(*SERIES, "ts").agg(
+        F.any_value("labels").alias("labels"), F.max("value").alias("value"), F.any_value("span_end").alias("span_end")
+    )
 
 
 def _instants(samples: DataFrame, range_seconds: int) -> DataFrame:
     """Expands each sample to the instants ``t`` with ``t - range < ts <= t``."""
     step = STEP_SECONDS * 1_000_000
-    span = samples.select(F.max("ts")).scalar()
-    last_instant = F.unix_micros(span) - F.pmod(F.unix_micros(span), F.lit(step))
+    span = F.unix_micros("span_end")
+    last_instant = span - F.pmod(span, F.lit(step))
     micros = F.unix_micros("ts")
     first_t = micros + F.pmod(-micros, F.lit(step))
     last_t = micros + F.lit(range_seconds * 1_000_000 - 1)
