@@ -74,3 +74,12 @@ def test_synthetic_events_shape(spark, sf0001):
     stats = a.agg(F.min("user_id"), F.max("user_id"), F.min("postcode_index"), F.max("postcode_index"), F.count("*")).first()
     assert stats[0] >= 0 and stats[1] <= 1000 and stats[4] == 5000
     assert stats[2] < -(2**30) and stats[3] > 2**30
+
+
+def test_oversized_label_lists_rejected(spark):
+    # Made-up label lists, too many labels in total to travel inside a plan.
+    big = spark.createDataFrame([(f"l{i}", [f"x{j}" for j in range(30_000)]) for i in range(4)], "list_name string, options array<string>")
+    with pytest.raises(ValueError):
+        synthetic.all_option_lists(big)
+    with pytest.raises(ValueError):
+        synthetic.option_list(spark.createDataFrame([("huge", [f"x{j}" for j in range(100_001)])], "list_name string, options array<string>"), "huge")
