@@ -11,7 +11,7 @@ UTC = "UTC"
 
 
 def build_session(app_name: str = "viewstream", master: str | None = None, **conf: str) -> SparkSession:
-    """A session with UTC time, adaptive execution and no web UI."""
+    """A session with UTC time, adaptive execution, RocksDB streaming state and no web UI."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -22,6 +22,11 @@ def build_session(app_name: str = "viewstream", master: str | None = None, **con
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Streaming state (open windows per postcode) lives in RocksDB off the
+        # JVM heap, and each checkpoint uploads only the changes.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     settings.update(conf)
     for key, value in settings.items():
