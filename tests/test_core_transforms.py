@@ -103,3 +103,11 @@ def test_pick_option_empty_and_null_elements(spark):
     df = spark.createDataFrame([(5, [], ["a", None]), (1, ["x"], ["a", None])], "i int, e array<string>, n array<string>")
     rows = df.select(pick_option("i", "e").alias("a"), pick_option("i", "n").alias("b")).collect()
     assert [(r.a, r.b) for r in rows] == [(None, None), ("x", None)]
+
+
+def test_keys_and_windows_before_1970(spark):
+    df = _views(spark, [(1, "A", _ts("1969-12-31 23:30:59.500"), "p")])
+    row = views_per_window(df).first()
+    assert (row.window, row.day, row.hour) == (dt.datetime(1969, 12, 31, 23, 31), "1969-12-31", "23")
+    keys = df.select(day_key("timestamp").alias("d"), hour_key("timestamp").alias("h")).first()
+    assert (keys.d, keys.h) == ("1969-12-31", "23")
