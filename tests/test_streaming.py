@@ -191,3 +191,28 @@ def test_in_order_stream_equals_batch_on_closed_windows(spark, scratch, sf0001):
     batch = {(r.postcode, r.window): r.views for r in views_per_window(views).collect()}
     closed = {k: v for k, v in batch.items() if k[1] <= last - dt.timedelta(seconds=5)}
     assert streamed == closed
+
+
+def test_main_job_stopped_at_any_point_resumes_exactly(spark, scratch, sf0001):
+    import time
+
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    for i, chunk in enumerate(_chunks(spark, sf0001, 4)):
+        chunk.write.parquet(f"{landing}/chunk={i}")
+    # A continuous run stopped after a moment, wherever it is: between batches
+    # or in the middle of one.
+    running = pipeline.start_ingest_and_count(
+        read_export_stream(spark, landing, max_files_per_trigger=1), out, ck, trigger={"processingTime": "100 milliseconds"}
+    )
+    time.sleep(3)
+    running.stop()
+    resumed = pipeline.start_ingest_and_count(read_export_stream(spark, landing, max_files_per_trigger=1), out, ck,
+                                              trigger={"availableNow": True})
+    resumed.awaitTermination()
+    assert resumed.exception() is None
+    raw = pipeline.read_output(spark, out, pipeline.RAW)
+    expected = topic_jobs.enrich_events(spark, sf0001)
+    assert raw.count() == expected.count()
+    assert raw.exceptAll(expected).count() == 0 and expected.exceptAll(raw).count() == 0
+    keys = [(r.postcode, r.window) for r in pipeline.read_output(spark, out, pipeline.AGG).collect()]
+    assert len(keys) == len(set(keys))
