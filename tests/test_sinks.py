@@ -102,3 +102,9 @@ def test_upsert_rewrites_only_changed_partitions(spark, scratch):
         ("A", "00:05", 4, "00"), ("B", "01:00", 2, "01"), ("C", "02:07", 5, "02"), ("D", "01:30", 1, "01"), ("E", "06:00", 7, "06"),
     }
     assert sorted(glob.glob(f"{_local(scratch)}/day=2024-01-01/hour=02/*")) == untouched_before
+
+
+def test_complete_rows_pass_the_required_check(spark, scratch, sf0001):
+    df = read_table(spark, sf0001, "view_archive").where("timestamp IS NOT NULL")
+    append_partitioned(enforce_not_null(df), scratch)
+    assert read_archive(spark, scratch, RAW_SCHEMA).count() == df.count()
