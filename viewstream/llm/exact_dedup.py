@@ -121,8 +121,9 @@ def exact_duplicates(docs: DataFrame, moduli: tuple[int, ...] = MODULI) -> DataF
     key = ["fingerprint", "n_bytes"]
     rest, settled = prints.select("doc_id", *key), None
     while True:
-        heads = rest.groupBy(*key).agg(F.max("doc_id").alias("head"), F.count("*").alias("copies"))
-        grouped = rest.join(heads.where("copies > 1"), key).select("doc_id", "head", "copies").distinct()
+        # Written first, so that the join below meets plain shuffles, whose large groups Spark can split.
+        heads = materialize(rest.groupBy(*key).agg(F.max("doc_id").alias("head"), F.count("*").alias("copies")).where("copies > 1"), "heads")
+        grouped = rest.join(heads, key).select("doc_id", "head", "copies").distinct()
         compared = materialize(compare_with_heads(docs, grouped).join(grouped, "doc_id").select("doc_id", "head", "same"), "compared")
         same = compared.where("same").select("doc_id", F.col("head").alias("keep_id"))
         settled = same if settled is None else settled.unionByName(same)
@@ -131,7 +132,7 @@ def exact_duplicates(docs: DataFrame, moduli: tuple[int, ...] = MODULI) -> DataF
             break
         rest = rest.join(differing, "doc_id", "left_semi")
     rows = prints.join(settled, "doc_id", "left").withColumn("keep_id", F.coalesce("keep_id", "doc_id"))
-    sizes = rows.groupBy("keep_id").agg(F.count("*").alias("group_size")).where("group_size > 1")
+    sizes = materialize(rows.groupBy("keep_id").agg(F.count("*").alias("group_size")).where("group_size > 1"), "sizes")
     return rows.join(sizes, "keep_id", "left").select(
         "doc_id",
         "keep_id",

@@ -169,7 +169,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     schema = "doc_id long, n long, key1 long, key2 long, in_slice long, tokens array<long>"
     sketches = materialize(docs.mapInArrow(partial(_sketch, words=words, percent=percent), schema), "sketches")
     same = ["n", "key1", "key2"]
-    classes = sketches.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
+    # Written first, so that the joins below meet plain shuffles, whose large groups Spark can split.
+    classes = materialize(sketches.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("id")), "classes")
     members = sketches.select("doc_id", *same).join(classes, same, "left").select("doc_id", "n", F.coalesce("id", "doc_id").alias("id"))
 
     firsts = sketches.join(classes.select("id"), F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id")

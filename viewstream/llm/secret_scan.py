@@ -94,8 +94,9 @@ def scan_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
     versions = id_and_text(docs).withColumn("blob", F.sha2("text", 256))
     unseen = versions.groupBy("blob").agg(F.min("doc_id").alias("doc_id")).join(read_ledger(spark, ledger, rules), "blob", "left_anti")
     texts = versions.join(unseen, ["doc_id", "blob"], "left_semi")
-    texts.select("blob", F.lit(rules_version(rules)).alias("rules"), secret_spans(F.col("text"), rules).alias("spans")).write.mode("append").parquet(ledger)
-    found = read_ledger(spark, ledger, rules).where(F.size("spans") > 0).dropDuplicates(["blob"])
+    scanned = texts.select("blob", F.lit(rules_version(rules)).alias("rules"), secret_spans(F.col("text"), rules).alias("spans"))
+    scanned.dropDuplicates(["blob"]).write.mode("append").parquet(ledger)
+    found = read_ledger(spark, ledger, rules).where(F.size("spans") > 0)
     return versions.select("doc_id", "blob").join(found, "blob", "left").select("doc_id", "blob", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
 
