@@ -86,8 +86,11 @@ def _prefix(n: Column, percent: int) -> Column:
 
 
 def _may_link(percent: int) -> Column:
-    """Whether sizes and the tokens no other document has leave room for the similarity."""
-    shared = F.least(F.col("a.n") - F.col("a.own"), F.col("b.n") - F.col("b.own"))
+    """Whether a pair can be similar enough if the token it meets at is the first the two sets share.
+
+    Everything before that token's ranks is then missing from the other set.
+    """
+    shared = F.least(F.col("a.n") - F.col("a.rank"), F.col("b.n") - F.col("b.rank")) + 1
     return 100 * shared >= percent * (F.col("a.n") + F.col("b.n") - shared)
 
 
@@ -120,40 +123,48 @@ def crowded_sets(sketches: DataFrame, percent: int) -> DataFrame:
 
 
 def prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
-    """token, id, n, own: each set's prefix with the rarest tokens first, without tokens nobody shares."""
+    """token, id, n, rank: each set's prefix with the rarest tokens first, without tokens nobody shares."""
     tokens = sets.select("id", F.size("tokens").cast("long").alias("n"), F.explode("tokens").alias("token"))
     shared = tokens.withColumn("owners", F.count("*").over(W.partitionBy("token"))).where("owners > 1")
     mine = W.partitionBy("id")
+    alone = F.col("n") - F.count("*").over(mine)
     return (
-        shared.withColumn("own", F.col("n") - F.count("*").over(mine))
-        .withColumn("rank", F.row_number().over(mine.orderBy("owners", "token")) + F.col("own"))
+        shared.withColumn("rank", F.row_number().over(mine.orderBy("owners", "token")) + alone)
         .where(F.col("rank") <= _prefix(F.col("n"), percent))
-        .select("token", "id", "n", "own")
+        .select("token", "id", "n", "owners", "rank")
     )
 
 
-def similar_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """node and component for every set (id, tokens) that is similar to another one."""
-    postings = materialize(prefix_postings(sets, percent), "postings")
-    centre = F.min(F.struct((F.col("own") / F.col("n")).alias("edits"), "id", "n", "own"))
-    centres = postings.groupBy("token").agg(centre.alias("c"), F.count("*").alias("size")).where("size > 1")
-    centres = centres.select("token", F.col("c.id").alias("id"), F.col("c.n").alias("n"), F.col("c.own").alias("own"))
-    near = postings.alias("a").join(centres.alias("b"), "token").where("a.id <> b.id").where(_may_link(percent))
-    links = materialize(_verified(near.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), sets, percent), "links")
+def pairs_across(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs (a, b) from different groups, each once, at the first prefix token they share.
 
-    groups = components(links)
-    placed = postings.join(groups, F.col("id") == F.col("node"), "left").select("token", "id", "n", "own", F.coalesce("component", "id").alias("group"))
-    # The group of each bucket's centre is its main one; every other member meets the whole bucket.
-    main = placed.groupBy("token").agg(F.min(F.struct((F.col("own") / F.col("n")).alias("edits"), "id", "group")).alias("c"), F.min("group").alias("low"), F.max("group").alias("high"))
-    main = main.where("low <> high").select("token", F.col("c.group").alias("main"))
-    mixed = placed.join(main, "token")
-    across = (
+    In every bucket the group of the most central set is the main one. Its
+    members need not meet each other, so only the others meet the whole bucket.
+    """
+    placed = postings.join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id"))
+    buckets = placed.groupBy("token").agg(F.min_by("group", F.struct(F.col("rank") / F.col("n"), "id")).alias("main"), F.min("group").alias("low"), F.max("group").alias("high"))
+    mixed = placed.join(buckets.where("low <> high"), "token").select("token", "id", "n", "rank", "group", "main")
+    order = F.array_sort(F.collect_list(F.struct("rank", "token")))
+    prefixes = postings.join(mixed.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.transform(order, lambda t: t["token"]).alias("prefix"))
+    mixed = materialize(mixed.join(prefixes, "id"), "mixed")
+    first = F.element_at(F.array_intersect("a.prefix", "b.prefix"), 1)
+    return (
         mixed.where("group <> main").alias("a").join(mixed.alias("b"), "token")
         .where("a.group <> b.group and (b.group = b.main or a.id < b.id)")
         .where(_may_link(percent))
-        .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
-        .distinct()
+        .where(first == F.col("token"))
+        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
     )
+
+
+def similar_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """node and component for every set (id, tokens) that is similar to another one."""
+    postings = materialize(prefix_postings(sets, percent), "postings")
+    central = F.min(F.struct((F.col("rank") / F.col("n")).alias("edits"), "id", "n", "rank"))
+    centres = postings.groupBy("token").agg(central.alias("c"), F.count("*").alias("size")).where("size > 1").select("token", "c.id", "c.n", "c.rank")
+    near = postings.alias("a").join(centres.alias("b"), "token").where("a.id <> b.id").where(_may_link(percent))
+    links = materialize(_verified(near.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), sets, percent), "links")
+    across = pairs_across(postings, components(links), percent)
     return components(links.unionByName(materialize(_verified(across, sets, percent), "links")))
 
 

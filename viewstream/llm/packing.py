@@ -26,7 +26,7 @@ from viewstream.llm.texts import BASE, BYTE_CODES, documents, id_and_text, mater
 WINDOW = 1024
 END_ID = 0
 BUCKETS = 64
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 1_000_000
 RANKS = 1 << 44
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids array<int>"
 
@@ -112,7 +112,7 @@ def encode(data: np.ndarray, offsets: np.ndarray, path: str) -> tuple[np.ndarray
 
 def _cut(batches, path, window):
     """One row for each whole window of a document and one for its shorter rest."""
-    for batch in slices(batches):
+    for batch in slices(batches, 1 << 21):
         ids, offsets = encode(*text_buffer(batch.column("text"), None), path)
         ids = np.insert(ids, offsets[1:], END_ID)
         offsets = offsets + np.arange(len(offsets))
