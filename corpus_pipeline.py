@@ -17,14 +17,14 @@ from viewstream.llm.jaccard_join import near_duplicates
 from viewstream.llm.packing import pack
 from viewstream.llm.secret_scan import redact, scan_secrets
 from viewstream.llm.texts import documents, materialize
-from viewstream.llm.toxicity import drop_toxic, labelled_documents, learn_toxicity
+from viewstream.llm.toxicity import drop_toxic, learn_toxicity
 from viewstream.session import run_folder
 from viewstream.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that a classifier trained on the labels finds toxic."""
-    return drop_toxic(docs, learn_toxicity(labelled_documents(docs, read_table(spark, sf_dir, "labels"))))
+    return drop_toxic(docs, learn_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

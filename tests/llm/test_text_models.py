@@ -97,12 +97,12 @@ def test_toxicity_on_made_up_insults(make_docs, spark):
     texts = [" ".join(random.choices(plain, k=30) + (["nastyword"] if i % 4 == 0 else [])) for i in range(400)]  # made up for this test
     docs = make_docs(texts)
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
-    model = toxicity.learn_toxicity(toxicity.labelled_documents(docs, labels))
+    model = toxicity.learn_toxicity(docs, labels)
     scored = {r.doc_id: r for r in toxicity.score_toxicity(docs, model).collect()}
     assert sum(scored[i].predicted == (i % 4 == 0) for i in range(300, 400)) >= 97
     assert {r.doc_id for r in toxicity.drop_toxic(docs, model).collect()} == {i for i, r in scored.items() if not r.predicted}
     assert len(toxicity.score_toxicity(make_docs(ODD, extra=True), model).collect()) == len(ODD)
-    untrained = toxicity.learn_toxicity(toxicity.labelled_documents(docs, labels.limit(0)))
+    untrained = toxicity.learn_toxicity(docs, labels.limit(0))
     assert {r.predicted for r in toxicity.score_toxicity(make_docs(ODD), untrained).collect()} == {0}
 
 
