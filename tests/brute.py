@@ -31,7 +31,7 @@ def decode(value: bytes | None):
     if value is None or len(value) == 0:
         return "undecodable", None
     try:
-        doc = json.loads(bytes(value).decode("utf-8"), parse_constant=_no_constants, object_pairs_hook=_unique_keys)
+        doc = json.loads(bytes(value).decode("utf-8"), parse_constant=_no_constants, parse_float=Decimal, object_pairs_hook=_unique_keys)
     except (UnicodeDecodeError, ValueError):
         return "undecodable", None
     if not isinstance(doc, dict):
@@ -39,7 +39,7 @@ def decode(value: bytes | None):
     u = doc.get("user_id")
     if u is None:
         return "user_id_missing", None
-    if isinstance(u, bool) or not isinstance(u, (int, float, str)):
+    if isinstance(u, bool) or not isinstance(u, (int, Decimal, str)):
         return "user_id_invalid", None
     if isinstance(u, str) and not NUMBER.match(u):
         return "user_id_invalid", None

@@ -42,6 +42,16 @@ CASES = [
     (b'{"user_id":"7.00000000001","postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":"p"}', "user_id_invalid"),
     (b'{"user_id":-2147483648,"postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":"p"}', VALID),
     (b'{"user_id":1,"postcode":"x","timestamp":"2026-04-02 10:00:00"}', "webpage_missing"),
+    (b'{"user_id":1,"postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":"p"} garbage', "undecodable"),
+    (b'{"user_id":1,"postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":"p"}{"a":1}', "undecodable"),
+    (b'{"user_id":1,"postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":"p"}}', "undecodable"),
+    (b'{"user_id":1,"postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":"p"},{"a":1}', "undecodable"),
+    (b'{"user_id":1,"postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":"p"}\n', VALID),
+    (b'{"user_id":1,"postcode":"x","timestamp":"2026-04-02 10:00:00\\n","webpage":"p"}', "timestamp_invalid"),
+    (b'{"user_id":"1\\n","postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":"p"}', "user_id_invalid"),
+    (b'{"user_id":1e-30,"postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":"p"}', "user_id_invalid"),
+    (b'{"user_id":7.0000000000000000001,"postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":"p"}', "user_id_invalid"),
+    (b'{"user_id":7e0,"postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":"p"}', VALID),
     (b'{"user_id":1,"postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":{"a":1}}', "webpage_invalid"),
 ]
 

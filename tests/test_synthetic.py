@@ -68,18 +68,10 @@ def test_pick_option_every_list(spark, sf0001):
     assert got == sorted(want, key=lambda r: (r[0], r[1], r[2] is None, r[2] or ""))  or sorted(got, key=str) == sorted(want, key=str)
 
 
-def test_synthetic_events_shape(spark, sf0001):
-    a = traffic_jobs.synthetic_events(spark, sf0001, rows=5000, seed=1)
-    assert a.exceptAll(traffic_jobs.synthetic_events(spark, sf0001, rows=5000, seed=1)).count() == 0
-    stats = a.agg(F.min("user_id"), F.max("user_id"), F.min("postcode_index"), F.max("postcode_index"), F.count("*")).first()
-    assert stats[0] >= 0 and stats[1] <= 1000 and stats[4] == 5000
-    assert stats[2] < -(2**30) and stats[3] > 2**30
-
-
-def test_oversized_label_lists_rejected(spark):
-    # Made-up label lists, too many labels in total to travel inside a plan.
-    big = spark.createDataFrame([(f"l{i}", [f"x{j}" for j in range(30_000)]) for i in range(4)], "list_name string, options array<string>")
-    with pytest.raises(ValueError):
-        synthetic.all_option_lists(big)
-    with pytest.raises(ValueError):
-        synthetic.option_list(spark.createDataFrame([("huge", [f"x{j}" for j in range(100_001)])], "list_name string, options array<string>"), "huge")
+def test_long_label_lists(spark):
+    # Made-up labels, more than would fit a plan one by one.
+    labels = [f"x{j}" for j in range(100_001)]
+    lists = spark.createDataFrame([("long", labels)], "list_name string, options array<string>")
+    draws = spark.createDataFrame([(1, 100_000, None, 7), (2, -100_002, None, 8)], "user_id int, postcode_index int, timestamp timestamp, webpage_index int")
+    got = synthetic.label_draws(draws, synthetic.option_list(lists, "long"), ["a"]).collect()
+    assert [r.postcode for r in got] == ["x100000", "x1"]

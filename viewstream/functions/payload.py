@@ -31,9 +31,11 @@ UNDECODABLE = "undecodable"
 FIELDS = ("user_id", "postcode", "timestamp", "webpage")
 
 # Text forms accepted for a number given as a JSON string.
-_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Accepted event-time text: date, space, time, optional fraction, nothing after.
-_EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+_EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
+# A whole number written without an exponent, however many zeros follow its point.
+_WHOLE_NUMBER = r"^-?[0-9]+(\.0*)?\z"
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FLOATING = ("FLOAT", "DOUBLE")
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
@@ -53,7 +55,12 @@ def decode_page_views(df: DataFrame, value: str = "value") -> DataFrame:
     """
     text = F.col(value).cast("string")
     is_object = F.is_valid_utf8(text) & text.rlike(r"^[ \t\r\n]*\{")
-    staged = df.withColumn("_doc", F.when(is_object, F.try_parse_json(text)))
+    # The parser ignores what follows a complete value. Parsed as the first of
+    # two array elements, an object is only accepted if nothing follows it.
+    closed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    staged = df.withColumn("_pair", F.when(is_object, closed))
+    alone = F.try_variant_get("_pair", "$[1]", "string") == F.lit("end")
+    staged = staged.withColumn("_doc", F.when(alone, F.variant_get("_pair", "$[0]", "variant")))
 
     staged = staged.select("*", *[F.variant_get("_doc", f"$.{f}", "variant").alias(f"_{f}_v") for f in FIELDS])
     staged = staged.select("*", *[F.schema_of_variant(f"_{f}_v").alias(f"_{f}_k") for f in FIELDS])
@@ -66,13 +73,16 @@ def decode_page_views(df: DataFrame, value: str = "value") -> DataFrame:
     staged = staged.select(
         "*",
         uid_number.alias("_uid_number"),
+        uid_text.alias("_uid_text"),
         F.when(F.col("_timestamp_k") == F.lit("STRING"), ts_text).alias("_ts_text"),
         F.when(F.col("_postcode_k") == F.lit("STRING"), F.variant_get("_postcode_v", "$", "string")).alias("_postcode"),
         F.when(F.col("_webpage_k") == F.lit("STRING"), F.variant_get("_webpage_v", "$", "string")).alias("_webpage"),
     )
 
     n = F.col("_uid_number")
-    whole = (n == F.floor(n)) & n.between(_INT_MIN, _INT_MAX)
+    # The decimal keeps 18 fraction digits; the text shows whether more follow.
+    exponent = F.col("_uid_text").rlike("[eE]") & (F.col("_uid_text").try_cast("double") == n.cast("double"))
+    whole = (n == F.floor(n)) & n.between(_INT_MIN, _INT_MAX) & (F.col("_uid_text").rlike(_WHOLE_NUMBER) | exponent)
     ts = F.col("_ts_text")
 
     def digits(start: int, length: int) -> Column:

@@ -9,7 +9,7 @@ that mean. The spread is floored at the Poisson spread ``sqrt(mean)`` (and at
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewstream.functions.timekeys import MICROS_PER_DAY, MICROS_PER_HOUR
@@ -37,24 +37,48 @@ def traffic_baseline(history: DataFrame) -> DataFrame:
     )
 
 
+def _merged(name: str) -> list[Column]:
+    """Minutes, mean and spread over several baseline rows, from their own means and spreads."""
+    n, mean = F.col("history_minutes"), F.col("expected_views")
+    squares = F.sum(n * (mean * mean + F.col("stddev_views") ** 2)) / F.sum(n)
+    whole = F.sum(n * mean) / F.sum(n)
+    return [
+        F.sum(n).alias(f"{name}_minutes"),
+        whole.alias(f"{name}_expected_views"),
+        F.sqrt(F.greatest(squares - whole * whole, F.lit(0.0))).alias(f"{name}_stddev_views"),
+    ]
+
+
 def score_minutes(recent: DataFrame, baseline: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Each recent ``(postcode, window)`` count with its expected level and score.
 
-    Minutes whose postcode and hour of day have fewer than ``MIN_HISTORY``
-    minutes of history get a null score rather than a guess.
+    Where a postcode has fewer than ``MIN_HISTORY`` minutes of history at that
+    hour of day, its level over all hours is used, and without enough of that
+    the level over all postcodes. Without any history one view is expected.
     """
     start = F.col("window") - F.expr("INTERVAL 1 MINUTE")
     keyed = recent.select("postcode", "window", "views", hour_of_day(start).alias("hour_of_day"))
-    joined = keyed.join(baseline, ["postcode", "hour_of_day"], "left")
-    spread = F.greatest(F.col("stddev_views"), F.sqrt("expected_views"), F.lit(1.0))
-    enough = F.col("history_minutes") >= MIN_HISTORY
-    score = F.when(enough, (F.col("views") - F.col("expected_views")) / spread)
+    by_postcode = baseline.groupBy("postcode").agg(*_merged("place"))
+    total = baseline.agg(*_merged("total")).first()
+    joined = keyed.join(baseline, ["postcode", "hour_of_day"], "left").join(by_postcode, "postcode", "left")
+
+    def level(column: str, default: float) -> Column:
+        overall = total[f"total_{column}"]
+        return (
+            F.when(F.col("history_minutes") >= MIN_HISTORY, F.col(column))
+            .when(F.col("place_minutes") >= MIN_HISTORY, F.col(f"place_{column}"))
+            .otherwise(F.lit(default if overall is None else float(overall)))
+        )
+
+    expected = level("expected_views", 1.0)
+    spread = F.greatest(level("stddev_views", 0.0), F.sqrt(expected), F.lit(1.0))
+    score = (F.col("views") - expected) / spread
     return joined.select(
         "postcode",
         "window",
         "views",
-        F.col("expected_views").cast("double"),
-        F.when(enough, spread).cast("double").alias("spread"),
+        expected.cast("double").alias("expected_views"),
+        spread.cast("double").alias("spread"),
         score.cast("double").alias("score"),
         F.coalesce(F.abs(score) >= threshold, F.lit(False)).alias("anomalous"),
     )

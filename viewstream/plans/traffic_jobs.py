@@ -37,25 +37,6 @@ def pick_option(spark: SparkSession, root: str) -> DataFrame:
     return synthetic.pick_from_lists(read_table(spark, root, "view_draws"), lists)
 
 
-def synthetic_events(
-    spark: SparkSession,
-    root: str,
-    rows: int | None = None,
-    rows_per_second: int = 1000,
-    start: dt.datetime = dt.datetime(2026, 4, 5, 12, 0, 0),
-    max_late_ms: int = 1000,
-    seed: int = 42,
-) -> DataFrame:
-    """Raw synthetic draws, before labelling: user id, two indexes and an event time.
-
-    By default it draws as many rows as the raw draw table holds.
-    """
-    if rows is None:
-        rows = read_table(spark, root, "view_draws").count()
-    draws = synthetic.synthetic_draws(spark, rows, start, rows_per_second, max_late_ms, seed)
-    return draws.select("user_id", "postcode_index", "timestamp", "webpage_index")
-
-
 def generate_page_views(
     spark: SparkSession,
     root: str,

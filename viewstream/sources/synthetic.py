@@ -9,6 +9,7 @@ generated on the driver.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,6 @@ from pyspark.sql import functions as F
 from viewstream.functions.options import pick_option
 
 MAX_USER_ID = 1000
-# Label lists travel to the executors inside the plan, so their total number
-# of labels is capped.
-MAX_OPTIONS = 100_000
 
 
 def _draw(seed: int, tag: str, row_id: Column) -> Column:
@@ -64,50 +62,26 @@ def synthetic_draws(
     return ids.select(F.col("id").alias("row_id"), emitted.alias("emitted"), *draw_columns(F.col("id"), emitted, seed, max_late_ms))
 
 
-def synthetic_draw_stream(
-    spark: SparkSession,
-    rows_per_second: int = 1000,
-    max_late_ms: int = 1000,
-    seed: int = 0,
-) -> DataFrame:
-    """An unbounded stream of raw draws at ``rows_per_second``, from the rate source."""
-    rate = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
-    return rate.select(F.col("value").alias("row_id"), F.col("timestamp").alias("emitted"), *draw_columns(F.col("value"), F.col("timestamp"), seed, max_late_ms))
-
-
 def option_list(option_lists: DataFrame, name: str) -> list[str | None]:
-    """The labels of list ``name``, checked before any row is made.
-
-    Raises ``ValueError`` for a missing or empty list, or one too long to
-    travel inside a plan.
-    """
-    rows = (
-        option_lists.where(F.col("list_name") == F.lit(name))
-        .select(F.size("options").alias("n"), F.when(F.size("options") <= MAX_OPTIONS, F.col("options")).alias("options"))
-        .limit(2)
-        .collect()
-    )
+    """The labels of list ``name``; raises ``ValueError`` for a missing, repeated or empty list."""
+    rows = option_lists.where(F.col("list_name") == F.lit(name)).select("options").limit(2).collect()
     if not rows:
         raise ValueError(f"no label list named {name!r}")
     if len(rows) > 1:
         raise ValueError(f"label list {name!r} is defined twice")
-    if rows[0]["n"] is None or rows[0]["n"] <= 0:
+    if not rows[0]["options"]:
         raise ValueError(f"label list {name!r} is empty")
-    if rows[0]["n"] > MAX_OPTIONS:
-        raise ValueError(f"label list {name!r} has more than {MAX_OPTIONS} labels")
     return list(rows[0]["options"])
 
 
 def all_option_lists(option_lists: DataFrame) -> list[tuple[str, list[str | None]]]:
-    """Every named list, after checking that all of them together stay small."""
-    total = option_lists.select(F.sum(F.greatest(F.size("options"), F.lit(0)) + F.lit(1)).alias("n")).first()["n"]
-    if (total or 0) > MAX_OPTIONS:
-        raise ValueError(f"option lists hold more than {MAX_OPTIONS} labels; too many to pass inside a plan")
+    """Every named list with its labels."""
     return [(r["list_name"], list(r["options"] or [])) for r in option_lists.select("list_name", "options").collect()]
 
 
 def _literal_list(options: list[str | None]) -> Column:
-    return F.array(*[F.lit(o).cast("string") for o in options]) if options else F.array().cast("array<string>")
+    """The labels as one constant, which stays small in a plan however many there are."""
+    return F.from_json(F.lit(json.dumps(options)), "array<string>")
 
 
 def label_draws(draws: DataFrame, postcodes: list[str | None], pages: list[str | None]) -> DataFrame:
