@@ -108,3 +108,17 @@ def test_complete_rows_pass_the_required_check(spark, scratch, sf0001):
     df = read_table(spark, sf0001, "view_archive").where("timestamp IS NOT NULL")
     append_partitioned(enforce_not_null(df), scratch)
     assert read_archive(spark, scratch, RAW_SCHEMA).count() == df.count()
+
+
+def test_long_rows_after_many_short_ones_stay_within_the_file_limit(spark, scratch):
+    from viewstream.schemas import RAW_SCHEMA
+    from viewstream.sinks.files import file_report, write_bounded
+
+    # Made-up views whose pages turn long after the first 20,000 rows.
+    rows = spark.range(0, 40_000, 1, 1).selectExpr(
+        "cast(id as int) user_id", "'A' postcode", "timestamp_seconds(id) timestamp",
+        "if(id < 20000, 'p', repeat('p', 600)) webpage", "'2026-04-01' day", "'00' hour",
+    )
+    write_bounded(rows, scratch)
+    report = file_report(spark, scratch, RAW_SCHEMA).first()
+    assert report["rows"] == 40_000 and report["max_file_bytes"] <= 1_310_720

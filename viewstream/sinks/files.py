@@ -17,9 +17,8 @@ from viewstream.schemas import PARTITION_KEYS
 
 TARGET_FILE_BYTES = 1_048_576
 # Share of the target a file is planned to fill, leaving room for rows
-# longer than the sampled mean.
+# longer than planned for.
 FILL_FACTOR = 0.8
-SAMPLE_ROWS = 20_000
 
 
 def _writer(df: DataFrame, fmt: str, max_records_per_file: int | None = None, cluster: bool = True):
@@ -48,27 +47,26 @@ def overwrite_partitions(df: DataFrame, path: str, fmt: str = "json", max_record
     _writer(df, fmt, max_records_per_file).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
 
 
-def mean_row_bytes(df: DataFrame, sample_rows: int = SAMPLE_ROWS) -> float:
-    """Mean size of a written JSON line, measured on a leading sample of rows.
+def long_row_bytes(df: DataFrame) -> float:
+    """Mean size of the longest tenth of all written JSON lines.
 
-    ``limit`` reads only the first partitions it needs, so the estimate does
-    not cost a pass over the table.
+    Long rows may follow one another, so a file is planned as if it held only such rows.
     """
     data_cols = [c for c in df.columns if c not in PARTITION_KEYS]
-    line = F.octet_length(F.to_json(F.struct(*data_cols), JSON_OPTIONS)) + F.lit(1)
-    mean = df.limit(sample_rows).select(F.avg(line)).first()[0]
-    return float(mean or 1.0)
+    lines = df.select((F.octet_length(F.to_json(F.struct(*data_cols), JSON_OPTIONS)) + F.lit(1)).alias("size"))
+    long = lines.agg(F.percentile_approx("size", 0.9)).first()[0]
+    return float(lines.where(F.col("size") >= (long or 0)).agg(F.avg("size")).first()[0] or 1.0)
 
 
 def records_per_file(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    return max(1, int(target_bytes * FILL_FACTOR / mean_row_bytes(df)))
+    return max(1, int(target_bytes * FILL_FACTOR / long_row_bytes(df)))
 
 
 def write_bounded(df: DataFrame, path: str, target_bytes: int = TARGET_FILE_BYTES, fmt: str = "json") -> None:
     """Appends ``df`` with each file held near ``target_bytes``.
 
     Spark limits files by rows, not bytes, so the row limit comes from the
-    mean line size. In a stream, pair it with a trigger interval of at most
+    size of the longest lines. In a stream, pair it with a trigger interval of at most
     one minute: every micro-batch closes the files it opened.
     """
     append_partitioned(df, path, fmt, records_per_file(df, target_bytes))
@@ -221,7 +219,7 @@ def start_bounded_stream(
 
     Each micro-batch closes every file it opened, so a trigger ``interval`` of
     at most one minute bounds a file's age; ``max_records_per_file`` (from
-    ``records_per_file`` on a sample) bounds its size.
+    ``records_per_file``) bounds its size.
     """
     writer = (
         df.writeStream.format(fmt)
