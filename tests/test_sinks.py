@@ -6,7 +6,7 @@ import glob
 import pytest
 
 from viewstream.operators.checks import enforce_not_null
-from viewstream.schemas import RAW_SCHEMA
+from viewstream.schemas import RAW_REQUIRED, RAW_SCHEMA
 from viewstream.sinks.files import (
     append_partitioned,
     compact,
@@ -39,7 +39,7 @@ def test_null_required_column_fails_the_write(spark, scratch):
     rows = [(1, "A", dt.datetime(2024, 1, 1, tzinfo=UTC), "p", "2024-01-01", "00"), (2, "B", None, "p", "2024-01-01", "00")]
     df = spark.createDataFrame(rows, RAW_SCHEMA)
     with pytest.raises(Exception):
-        append_partitioned(enforce_not_null(df), scratch)
+        append_partitioned(df, scratch, required=RAW_REQUIRED)
     assert not glob.glob(f"{_local(scratch)}/**/*.json", recursive=True)
 
 

@@ -77,16 +77,12 @@ def spelling_variants(archive: DataFrame) -> DataFrame:
 def distinct_visitors(archive: DataFrame) -> DataFrame:
     """Distinct visitors per postcode and UTC hour of the event time.
 
-    The count is exact. Sketches are cheaper for large groups, but on the
-    small groups that dominate here (a handful of visitors per postcode and
-    hour) a single register collision is already a 15% error. Spark plans
-    the distinct count as two aggregations: the first removes repeat visits
-    map-side and shuffles on (postcode, hour, user), which spreads a hot
-    postcode over many tasks; the second counts the distinct users per
-    group, also partially aggregated before its shuffle.
+    Each task sends one sketch per group through the shuffle, however many
+    visitors the group has. With 2^14 registers, small groups are counted
+    almost exactly and large ones to about 1%.
     """
     return (
         archive.where(F.col("timestamp").isNotNull())
         .groupBy("postcode", hour_start("timestamp").alias("hour_start"))
-        .agg(F.count_distinct("user_id").cast("bigint").alias("visitors"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 14)).cast("bigint").alias("visitors"))
     )

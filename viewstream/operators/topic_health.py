@@ -13,11 +13,12 @@ PERCENTILES = (0.5, 0.9, 0.99, 0.999)
 def redelivered(messages: DataFrame) -> DataFrame:
     """Payloads delivered more than once within a topic partition.
 
-    Grouping is on the exact value bytes; null and empty values are left out.
+    Payloads are compared by their SHA-256 digest, so that the shuffle moves 32
+    bytes a message, not whole payloads. Null and empty values are left out.
     """
     return (
         messages.where(F.col("value").isNotNull() & (F.octet_length("value") > 0))
-        .groupBy("topic_partition", "value")
+        .groupBy("topic_partition", F.unhex(F.sha2("value", 256)).alias("digest"))
         .agg(
             F.min("msg_offset").alias("first_offset"),
             F.max("msg_offset").alias("last_offset"),

@@ -128,9 +128,12 @@ def rekey_archive_partitions(spark: SparkSession, root: str) -> DataFrame:
     return read_archive(spark, f"{out}/archive", RAW_SCHEMA)
 
 
-def backfill_minute_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Minute counts recounted from the archive, written by day and hour, read back."""
-    out = run_folder(spark, "backfill")
+def backfill_minute_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Minute counts recounted from the archive, written by day and hour, read back.
+
+    A rerun into the same ``out`` folder replaces only the partitions it writes.
+    """
+    out = out or run_folder(spark, "backfill")
     overwrite_partitions(backfill_counts(spark, root), out)
     return read_archive(spark, out, COUNT_SCHEMA)
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from viewstream.functions.timekeys import day_key, hour_key
 from viewstream.operators import counts, lateness, reports, topic_health
-from viewstream.schemas import COUNT_SCHEMA, RAW_SCHEMA
+from viewstream.schemas import COUNT_REQUIRED, COUNT_SCHEMA, RAW_REQUIRED, RAW_SCHEMA
 from viewstream.session import run_folder
 from viewstream.sinks.files import append_partitioned
-from viewstream.sinks.topic import to_messages
+from viewstream.sinks.topic import publish_files, to_messages
 from viewstream.sources.archive import read_archive
 from viewstream.sources.topic import invalid_messages as _invalid
 from viewstream.sources.topic import valid_page_views
@@ -129,17 +129,19 @@ def late_rows_per_hour(spark: SparkSession, root: str) -> DataFrame:
 def raw_sink(spark: SparkSession, root: str) -> DataFrame:
     """Enriched page views appended as JSON lines by day and hour, read back."""
     path = run_folder(spark, "raw-archive")
-    append_partitioned(enrich_events(spark, root), path)
+    append_partitioned(enrich_events(spark, root), path, required=RAW_REQUIRED)
     return read_archive(spark, path, RAW_SCHEMA)
 
 
 def aggregate_sink(spark: SparkSession, root: str) -> DataFrame:
     """Minute counts appended as JSON lines by day and hour of the window end, read back."""
     path = run_folder(spark, "count-archive")
-    append_partitioned(views_per_minute(spark, root), path)
+    append_partitioned(views_per_minute(spark, root), path, required=COUNT_REQUIRED)
     return read_archive(spark, path, COUNT_SCHEMA)
 
 
 def topic_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Archive rows encoded as keyless JSON messages for the topic."""
-    return to_messages(read_table(spark, root, "view_archive"))
+    """Archive rows published as keyless JSON messages through the file transport, read back."""
+    path = run_folder(spark, "published-messages")
+    publish_files(to_messages(read_table(spark, root, "view_archive")), path)
+    return spark.read.text(path)

@@ -7,13 +7,19 @@ in UTC so they read back equal to the millisecond.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from viewstream.functions.payload import JSON_OPTIONS
-from viewstream.schemas import PARTITION_KEYS
+from viewstream.operators.checks import enforce_not_null
+from viewstream.operators.reconcile import merge_recounts
+from viewstream.schemas import COUNT_COLUMNS, COUNT_SCHEMA, PARTITION_KEYS
+from viewstream.session import run_folder
+from viewstream.sources.archive import read_archive
 
 TARGET_FILE_BYTES = 1_048_576
 # Share of the target a file is planned to fill, leaving room for rows
@@ -36,9 +42,19 @@ def _writer(df: DataFrame, fmt: str, max_records_per_file: int | None = None, cl
 
 
 def append_partitioned(
-    df: DataFrame, path: str, fmt: str = "json", max_records_per_file: int | None = None, cluster: bool = True
+    df: DataFrame,
+    path: str,
+    fmt: str = "json",
+    max_records_per_file: int | None = None,
+    cluster: bool = True,
+    required: Sequence[str] = (),
 ) -> None:
-    """Appends ``df`` under ``day=YYYY-MM-DD/hour=HH`` folders; existing files stay."""
+    """Appends ``df`` under ``day=YYYY-MM-DD/hour=HH`` folders; existing files stay.
+
+    A row with a null ``required`` column fails the write, which then adds no file.
+    """
+    if required:
+        df = enforce_not_null(df, required)
     _writer(df, fmt, max_records_per_file, cluster).mode("append").save(path)
 
 
@@ -78,8 +94,6 @@ def file_report(spark: SparkSession, path: str, schema, fmt: str = "json") -> Da
     File names and sizes come from the scan's hidden ``_metadata`` column, so
     the report is a distributed aggregate, not a listing on the driver.
     """
-    from viewstream.sources.archive import read_archive
-
     df = read_archive(spark, path, schema, fmt)
     return df.groupBy(*PARTITION_KEYS).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -88,6 +102,13 @@ def file_report(spark: SparkSession, path: str, schema, fmt: str = "json") -> Da
     )
 
 
+def _stored(spark: SparkSession, path: str, schema: StructType, fmt: str, kind: str | None) -> DataFrame:
+    if kind is None:
+        return read_archive(spark, path, schema, fmt)
+    tagged = StructType([StructField("kind", StringType()), *schema.fields])
+    return read_archive(spark, path, tagged, fmt).where(F.col("kind") == F.lit(kind)).drop("kind")
+
+
 def compact(
     spark: SparkSession,
     source: str,
@@ -95,6 +116,7 @@ def compact(
     schema,
     partitions: Sequence[tuple[str, str]] | None = None,
     fmt: str = "json",
+    kind: str | None = None,
 ) -> None:
     """Rewrites a partitioned folder's small files as few large ones in ``destination``.
 
@@ -104,10 +126,10 @@ def compact(
     oversized partition into several large files and packs small partitions
     into shared tasks. The write replaces only the partitions it carries, so
     rerunning one partition leaves the others alone. Rows are not changed.
+    ``kind`` picks one output of a folder that holds several, as the main
+    streaming job writes it.
     """
-    from viewstream.sources.archive import read_archive
-
-    df = read_archive(spark, source, schema, fmt)
+    df = _stored(spark, source, schema, fmt, kind)
     if partitions:
         wanted = F.lit(False)
         for day, hour in partitions:
@@ -138,11 +160,33 @@ def publish_partitions(spark: SparkSession, name: str) -> None:
     spark.catalog.recoverPartitions(name)
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def _delete_own_folder(spark: SparkSession, path: str) -> None:
     """Removes a scratch folder this module created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    files, folder = _file_system(spark, path)
+    files.delete(folder, True)
+
+
+def written_by_stream(spark: SparkSession, path: str) -> bool:
+    """Whether a streaming sink keeps its commit log in ``path``."""
+    files, log = _file_system(spark, f"{path.rstrip('/')}/_spark_metadata")
+    return files.exists(log)
+
+
+def merge_count_archive(
+    spark: SparkSession, source: str, destination: str, recounts: DataFrame, fmt: str = "json", kind: str | None = None
+) -> None:
+    """Writes the counts of ``source``, merged with recounts, to a second archive.
+
+    The source stays as it is, so this also works on a folder that a stream
+    is still writing; ``kind`` is as for ``compact``.
+    """
+    stored = _stored(spark, source, COUNT_SCHEMA, fmt, kind)
+    overwrite_partitions(merge_recounts(stored, recounts).select(*COUNT_COLUMNS), destination, fmt)
 
 
 def upsert_count_archive(spark: SparkSession, path: str, recounts: DataFrame, fmt: str = "json") -> list[tuple[str, str]]:
@@ -150,35 +194,29 @@ def upsert_count_archive(spark: SparkSession, path: str, recounts: DataFrame, fm
 
     The merged table keeps, per ``(postcode, window)``, the recount where there
     is one and else the largest stored count, with keys recomputed from the
-    window end. Only the partitions holding a row that differs between the
-    stored and the merged table are written. Their new rows are first staged
-    in a scratch folder, so the final write does not read the folders it
-    replaces. A partition whose rows all move elsewhere keeps its stale rows.
-    Returns the ``(day, hour)`` partitions rewritten.
+    window end. It is staged once in a scratch folder; only the partitions
+    holding a row that differs from the stored table are then written from
+    there, and those whose rows all moved elsewhere are emptied. A folder that
+    a stream has written is refused, since its commit log lists the files this
+    would replace: use ``merge_count_archive`` there. Returns the ``(day, hour)``
+    partitions rewritten.
     """
-    from viewstream.operators.reconcile import merge_recounts
-    from viewstream.schemas import COUNT_COLUMNS, COUNT_SCHEMA
-    from viewstream.session import run_folder
-    from viewstream.sources.archive import read_archive
-
+    if written_by_stream(spark, path):
+        raise ValueError(f"{path} is written by a stream; merge it into a second folder instead")
     stored = read_archive(spark, path, COUNT_SCHEMA, fmt).select(*COUNT_COLUMNS)
-    merged = merge_recounts(stored, recounts)
-    changed = stored.exceptAll(merged).unionByName(merged.exceptAll(stored))
-    touched = changed.select(*PARTITION_KEYS).distinct()
-    rows = merged.join(touched, list(PARTITION_KEYS), "left_semi").select(*COUNT_COLUMNS)
     staging = run_folder(spark, "upsert-staging")
-    rows.write.parquet(staging)
-    touched.write.parquet(f"{staging}-partitions")
-    staged = spark.read.parquet(staging)
-    overwrite_partitions(staged, path, fmt)
-    # Partitions whose rows all moved elsewhere get no new rows, so the write
-    # above leaves them alone; an overwrite of each such partition with no
-    # rows clears it. Partition lists are bounded by the hours the archive spans.
-    written = staged.select(*PARTITION_KEYS).distinct()
-    emptied = spark.read.parquet(f"{staging}-partitions").join(written, list(PARTITION_KEYS), "left_anti").collect()
+    merge_recounts(stored, recounts).select(*COUNT_COLUMNS).write.parquet(staging)
+    merged = spark.read.schema(COUNT_SCHEMA).parquet(staging)
+    both = stored.withColumn("copies", F.lit(1)).unionByName(merged.withColumn("copies", F.lit(-1)))
+    differing = both.groupBy(*COUNT_COLUMNS).agg(F.sum("copies").alias("copies")).where("copies <> 0")
+    differing.select(*PARTITION_KEYS).distinct().write.parquet(f"{staging}-partitions")
+    touched = spark.read.parquet(f"{staging}-partitions")
+    overwrite_partitions(merged.join(touched, list(PARTITION_KEYS), "left_semi").select(*COUNT_COLUMNS), path, fmt)
+    # The lists of partitions are bounded by the hours that the archive spans.
+    emptied = touched.join(merged, list(PARTITION_KEYS), "left_anti").collect()
     if emptied:
         _clear_partitions(spark, path, [(r["day"], r["hour"]) for r in emptied], fmt)
-    rewritten = [(r["day"], r["hour"]) for r in written.collect()] + [(r["day"], r["hour"]) for r in emptied]
+    rewritten = [(r["day"], r["hour"]) for r in touched.collect()]
     _delete_own_folder(spark, staging)
     _delete_own_folder(spark, f"{staging}-partitions")
     return rewritten
@@ -191,10 +229,6 @@ def _clear_partitions(spark: SparkSession, path: str, partitions: list[tuple[str
     through a temporary external table over the folder; Spark's write replaces
     the partition's files with nothing.
     """
-    import uuid
-
-    from viewstream.schemas import COUNT_SCHEMA
-
     name = f"count_archive_{uuid.uuid4().hex[:12]}"
     register_partitioned_table(spark, name, path, COUNT_SCHEMA, fmt)
     try:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from viewstream.functions.payload import encode_page_view
 from viewstream.sources.topic import TOPIC
@@ -23,3 +24,18 @@ def publish_kafka(messages: DataFrame, bootstrap: str, topic: str = TOPIC) -> No
 def publish_files(messages: DataFrame, path: str) -> None:
     """Writes ``value`` rows as text lines, one message per line, for a file transport."""
     messages.select("value").write.mode("append").text(path)
+
+
+def start_publish_files(views: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Publishes a stream of page views as text lines, one keyless message per line."""
+    writer = to_messages(views).writeStream.format("text").option("path", path).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+
+
+def start_publish_kafka(
+    views: DataFrame, bootstrap: str, checkpoint: str, topic: str = TOPIC, trigger: dict | None = None
+) -> StreamingQuery:
+    """Publishes a stream of page views to Kafka without a key."""
+    writer = to_messages(views).writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap)
+    writer = writer.option("topic", topic).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()

@@ -25,12 +25,14 @@ def read_kafka_stream(
     bootstrap: str,
     topic: str = TOPIC,
     group_prefix: str = "streaming-consumer",
-    max_offsets_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = 1_000_000,
 ) -> DataFrame:
     """Streams the topic from the earliest retained offset of every partition.
 
     Offsets are kept in the query's checkpoint, so a restarted query resumes
-    after the last committed batch and reads each record once.
+    after the last committed batch and reads each record once. A batch takes at
+    most ``max_offsets_per_trigger`` records, so that the first one does not
+    hold the whole retained topic.
     """
     reader = (
         spark.readStream.format("kafka")
