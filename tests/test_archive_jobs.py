@@ -1,9 +1,13 @@
 """Archive and count jobs against DuckDB statements of the same results."""
 
+import datetime as dt
+
 import pytest
 
 from tests.helpers import duckdb_rows, same_multiset, spark_rows
+from viewstream.operators.anomaly import score_minutes
 from viewstream.plans import archive_jobs, archive_sql
+from viewstream.schemas import COUNT_SCHEMA
 
 CASES = [
     (archive_jobs.backfill_counts, archive_sql.ARCHIVE_MINUTE_COUNTS_SQL),
@@ -22,6 +26,8 @@ CASES = [
     (archive_jobs.rekey_archive_partitions, archive_sql.REKEYED_ARCHIVE_SQL),
     (archive_jobs.backfill_minute_counts, archive_sql.ARCHIVE_MINUTE_COUNTS_SQL),
     (archive_jobs.upsert_recounted_windows, archive_sql.MERGED_COUNTS_SQL),
+    (archive_jobs.visitor_sessions, archive_sql.VISITOR_SESSIONS_SQL),
+    (archive_jobs.merge_postcode_spellings, archive_sql.MERGED_SPELLINGS_SQL),
 ]
 
 
@@ -61,17 +67,46 @@ def test_scan_reads_only_requested_partitions(spark, scratch):
     assert raw_scan(spark, scratch, "2026-01-01").count() == 0
 
 
-def test_anomaly_scores_flag_a_spike(spark):
-    import datetime as dt
+def test_erasure_rewrites_only_partitions_that_hold_the_visitor(spark, scratch):
+    from viewstream.schemas import RAW_SCHEMA
+    from viewstream.sinks.erasure import erase_visitors
+    from viewstream.sinks.files import append_partitioned
+    from viewstream.sources.archive import read_archive
+
+    rows = [(1, "A", None, "p", "2026-03-29", "02"), (2, "B", None, "p", "2026-03-29", "02"), (2, "B", None, "p", "2026-03-29", "02"),
+            (1, "A", None, "p", "2026-03-29", "03"), (3, "C", None, "p", "2026-03-30", "02")]
+    append_partitioned(spark.createDataFrame(rows, RAW_SCHEMA), scratch)
+    asked = spark.createDataFrame([(1,), (1,), (99,)], "user_id int")
+    untouched = lambda: {f for f in read_archive(spark, scratch, RAW_SCHEMA).inputFiles() if "2026-03-30" in f}
+    before = untouched()
+    assert sorted(erase_visitors(spark, scratch, asked)) == [("2026-03-29", "02"), ("2026-03-29", "03")]
+    assert sorted(r.user_id for r in read_archive(spark, scratch, RAW_SCHEMA).collect()) == [2, 2, 3]
+    assert untouched() == before
+    assert erase_visitors(spark, scratch, asked) == []
+
+
+def _counts(spark, views):
+    """Made-up minute counts of one place: views by (day, minute after 10:00)."""
+    base = dt.datetime(2026, 3, 23, 10, 1, tzinfo=dt.timezone.utc)
+    rows = [("A", base + dt.timedelta(days=d, minutes=m), n, "x", "y") for (d, m), n in views.items()]
+    return spark.createDataFrame(rows, COUNT_SCHEMA)
+
+
+def test_anomaly_scores_flag_spikes_and_outages(spark):
+    views = {(d, m): 19 + m % 3 for d in range(6) for m in range(60)}
+    normal = {(r.window, r.expected_views) for r in score_minutes(_counts(spark, views), _counts(spark, views)).collect()}
+    views[5, 7] = 900
+    del views[4, 30]
+    counts = _counts(spark, views)
+    scored = score_minutes(counts, counts).collect()
+    assert len(scored) == 360
+    later = [r for r in scored if r.window.day > 23]
+    assert sorted((r.window.day, r.window.minute, r.views) for r in later if r.anomalous) == [(27, 31, 0), (28, 8, 900)]
+    spike = next(r for r in scored if r.views == 900)
+    assert spike.expected_views == pytest.approx(dict(normal)[spike.window], abs=0.1)
 
-    from viewstream.operators.anomaly import score_minutes, traffic_baseline
-    from viewstream.schemas import COUNT_SCHEMA
 
-    base = dt.datetime(2026, 3, 23, 10, 0, tzinfo=dt.timezone.utc)
-    history = [("A", base + dt.timedelta(days=d, minutes=m), 10 + (m % 3), "x", "y") for d in range(5) for m in range(1, 30)]
-    recent = spark.createDataFrame(
-        [("A", base + dt.timedelta(days=6, minutes=5), 11), ("A", base + dt.timedelta(days=6, minutes=6), 60)],
-        "postcode string, window timestamp, views bigint",
-    )
-    scored = {r.views: r for r in score_minutes(recent, traffic_baseline(spark.createDataFrame(history, COUNT_SCHEMA))).collect()}
-    assert not scored[11].anomalous and scored[60].anomalous
+def test_an_outage_of_a_whole_hour_is_flagged(spark):
+    counts = _counts(spark, {(d, m): 20 for d in (0, 1, 3) for m in range(60)})
+    silent = [r for r in score_minutes(counts, counts).collect() if r.window.day == 25 and r.views == 0]
+    assert len(silent) == 60 and all(r.anomalous for r in silent)

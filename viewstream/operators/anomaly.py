@@ -1,84 +1,86 @@
-"""Scoring per-minute traffic against each postcode's learned normal level.
+"""Scoring per-minute traffic against each postcode's level on earlier days.
 
-The baseline is learned from stored minute counts: per postcode and UTC hour
-of day, the mean and spread of views per counted minute. Recent minutes,
-recounted from the raw archive, are scored by how many spreads they lie from
-that mean. The spread is floored at the Poisson spread ``sqrt(mean)`` (and at
-1), so a postcode with very regular history does not flag every small wobble.
+For every postcode, day and UTC hour, the normal level is the mean and spread of
+views per minute in the same hour of all earlier days; minutes without views
+count as zero. A minute is scored by how many spreads it lies from that mean.
+The spread is at least the Poisson spread ``sqrt(mean)`` and at least 1, so very
+regular traffic does not flag every small wobble.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from viewstream.functions.timekeys import MICROS_PER_DAY, MICROS_PER_HOUR
 from viewstream.operators.reconcile import stored_counts
 
 THRESHOLD = 3.0
-MIN_HISTORY = 5
+MINUTES = 60
+HOUR_KEY = ("postcode", "day_number", "hour_of_day")
 
 
-def hour_of_day(ts):
-    return (F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR)).cast("int")
+def _by_hour(counts: DataFrame) -> DataFrame:
+    """postcode, window and views with the day (since 1970) and hour that each minute began in."""
+    start = F.unix_micros("window") - F.lit(60_000_000)
+    hour = F.floor(start / F.lit(MICROS_PER_HOUR)).cast("long")
+    per_day = MICROS_PER_DAY // MICROS_PER_HOUR
+    return counts.select(
+        "postcode", "window", "views", F.floor(hour / per_day).cast("long").alias("day_number"), F.pmod(hour, F.lit(per_day)).alias("hour_of_day")
+    )
 
 
-def traffic_baseline(history: DataFrame) -> DataFrame:
-    """Mean and standard deviation of views per minute, per postcode and hour of day.
+def earlier_levels(hours: DataFrame, first_day: int) -> DataFrame:
+    """Mean and spread per minute before each day, from views and squares summed by ``HOUR_KEY``.
 
-    Minute windows are attributed to the hour their minute started in.
+    On the first day, which has nothing before it, one view a minute is expected.
     """
-    dedup = stored_counts(history)
-    start = F.col("window") - F.expr("INTERVAL 1 MINUTE")
-    return dedup.groupBy("postcode", hour_of_day(start).alias("hour_of_day")).agg(
-        F.count(F.lit(1)).alias("history_minutes"),
-        F.avg("views").alias("expected_views"),
-        F.coalesce(F.stddev_samp("views"), F.lit(0.0)).alias("stddev_views"),
+    before = W.partitionBy("postcode", "hour_of_day").orderBy("day_number").rowsBetween(W.unboundedPreceding, -1)
+    minutes = (F.col("day_number") - F.lit(first_day)) * MINUTES
+    past = lambda column: F.coalesce(F.sum(column).over(before), F.lit(0)) / minutes
+    known = hours.groupBy(*HOUR_KEY).agg(F.sum("views").alias("views"), F.sum("squares").alias("squares"))
+    mean = F.when(minutes > 0, past("views")).otherwise(1.0)
+    variance = F.when(minutes > 0, past("squares")).otherwise(1.0) - F.col("expected_views") ** 2
+    return (
+        known.withColumn("expected_views", mean)
+        .withColumn("spread", F.greatest(F.sqrt(F.greatest(variance, F.lit(0.0))), F.sqrt("expected_views"), F.lit(1.0)))
+        .select(*HOUR_KEY, "expected_views", "spread")
     )
 
 
-def _merged(name: str) -> list[Column]:
-    """Minutes, mean and spread over several baseline rows, from their own means and spreads."""
-    n, mean = F.col("history_minutes"), F.col("expected_views")
-    squares = F.sum(n * (mean * mean + F.col("stddev_views") ** 2)) / F.sum(n)
-    whole = F.sum(n * mean) / F.sum(n)
-    return [
-        F.sum(n).alias(f"{name}_minutes"),
-        whole.alias(f"{name}_expected_views"),
-        F.sqrt(F.greatest(squares - whole * whole, F.lit(0.0))).alias(f"{name}_stddev_views"),
-    ]
+def _silent_minutes(recent: DataFrame, levels: DataFrame, first: Column, last: Column, threshold: float) -> DataFrame:
+    """Minutes without any view where so many are expected that this is unusual."""
+    start = (F.col("day_number") * 24 + F.col("hour_of_day")) * MINUTES
+    minute = F.explode(F.sequence(start + 1, start + MINUTES)).alias("minute")
+    loud = levels.where(F.col("expected_views") >= threshold * F.col("spread"))
+    every = loud.select("*", minute).withColumn("window", F.timestamp_seconds(F.col("minute") * 60)).drop("minute")
+    return every.where(F.col("window").between(first, last)).join(recent, ["postcode", "window"], "left_anti").withColumn("views", F.lit(0).cast("long"))
 
 
-def score_minutes(recent: DataFrame, baseline: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def score_minutes(recent: DataFrame, history: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Each recent ``(postcode, window)`` count with its expected level and score.
 
-    Where a postcode has fewer than ``MIN_HISTORY`` minutes of history at that
-    hour of day, its level over all hours is used, and without enough of that
-    the level over all postcodes. Without any history one view is expected.
+    ``history`` holds stored counts, of which only days before the scored one are
+    used. Between the first and last recent window, minutes without views are
+    added, with 0 views, where that is unusual enough to be flagged.
     """
-    start = F.col("window") - F.expr("INTERVAL 1 MINUTE")
-    keyed = recent.select("postcode", "window", "views", hour_of_day(start).alias("hour_of_day"))
-    by_postcode = baseline.groupBy("postcode").agg(*_merged("place"))
-    total = baseline.agg(*_merged("total")).first()
-    joined = keyed.join(baseline, ["postcode", "hour_of_day"], "left").join(by_postcode, "postcode", "left")
-
-    def level(column: str, default: float) -> Column:
-        overall = total[f"total_{column}"]
-        return (
-            F.when(F.col("history_minutes") >= MIN_HISTORY, F.col(column))
-            .when(F.col("place_minutes") >= MIN_HISTORY, F.col(f"place_{column}"))
-            .otherwise(F.lit(default if overall is None else float(overall)))
-        )
-
-    expected = level("expected_views", 1.0)
-    spread = F.greatest(level("stddev_views", 0.0), F.sqrt(expected), F.lit(1.0))
-    score = (F.col("views") - expected) / spread
-    return joined.select(
-        "postcode",
-        "window",
-        "views",
-        expected.cast("double").alias("expected_views"),
-        spread.cast("double").alias("spread"),
-        score.cast("double").alias("score"),
-        F.coalesce(F.abs(score) >= threshold, F.lit(False)).alias("anomalous"),
+    recent, past = _by_hour(recent), _by_hour(stored_counts(history))
+    span = recent.agg(F.min("window"), F.max("window"), F.min("day_number"), F.max("day_number")).first()
+    oldest = past.agg(F.min("day_number")).first()[0]
+    first_day = min((d for d in (oldest, span[2]) if d is not None), default=0)
+    sums = past.groupBy(*HOUR_KEY).agg(F.sum("views").alias("views"), F.sum(F.col("views") * F.col("views")).alias("squares"))
+    # Only hours busy enough to make silence unusual need a level on every day.
+    busy = sums.groupBy("postcode", "hour_of_day").agg(F.sum("views").alias("total"), F.min("day_number").alias("since"))
+    days = F.explode(F.sequence(F.col("since"), F.greatest("since", F.lit(span[3] or 0)))).alias("day_number")
+    blank = busy.where(F.col("total") >= threshold * threshold * MINUTES).select("postcode", days, "hour_of_day").unionByName(recent.select(*HOUR_KEY).distinct())
+    none = F.lit(0).cast("long")
+    levels = earlier_levels(sums.unionByName(blank.select("*", none.alias("views"), none.alias("squares"))), first_day)
+
+    first, last = (F.lit(t).cast("timestamp") for t in span[:2])
+    columns = ["postcode", "window", "views", "expected_views", "spread"]
+    scored = recent.join(levels, list(HOUR_KEY)).select(*columns).unionByName(
+        _silent_minutes(recent, levels, first, last, threshold).select(*columns)
     )
+    score = (F.col("views") - F.col("expected_views")) / F.col("spread")
+    return scored.select(*columns, score.alias("score"), (F.abs(score) >= threshold).alias("anomalous"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from viewstream.functions.timekeys import hour_start
 from viewstream.operators.counts import MINUTE, views_per_window, with_window_keys
+from viewstream.operators.reports import canonical_postcode
 
 KEY = ("postcode", "window")
 
@@ -101,6 +102,17 @@ def merge_recounts(stored: DataFrame, recount: DataFrame) -> DataFrame:
     return with_window_keys(merged)
 
 
+def merge_spellings(counts: DataFrame) -> DataFrame:
+    """The count table with one row per place and window, whatever spellings its postcode was stored in.
+
+    Copies of one spelling's window count once, with the largest views; the
+    spellings of a place then add up. ``day`` and ``hour`` are recomputed from
+    the window end. Merging the result again changes nothing.
+    """
+    places = stored_counts(counts).groupBy(canonical_postcode("postcode").alias("postcode"), "window")
+    return with_window_keys(places.agg(F.sum("views").alias("views")))
+
+
 def daily_views(counts: DataFrame) -> DataFrame:
     """Views and distinct windows per postcode and UTC date, from stored minute counts.
 

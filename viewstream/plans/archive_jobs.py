@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewstream.functions.timekeys import day_key, hour_key
-from viewstream.operators import anomaly, checks, reconcile, reports
+from viewstream.operators import anomaly, checks, reconcile, reports, visits
 from viewstream.schemas import COUNT_SCHEMA, RAW_REQUIRED, RAW_SCHEMA
 from viewstream.session import run_folder
 from viewstream.sinks.files import file_report, overwrite_partitions, write_bounded
@@ -68,10 +68,14 @@ def postcode_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     return reports.spelling_variants(archive(spark, root))
 
 
+def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each visitor's archived views grouped into visits, split by pauses of over 30 minutes."""
+    return visits.visitor_sessions(archive(spark, root))
+
+
 def traffic_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Archive minute counts scored against each postcode's stored history."""
-    baseline = anomaly.traffic_baseline(stored(spark, root))
-    return anomaly.score_minutes(backfill_counts(spark, root), baseline)
+    """Archive minute counts scored against each postcode's stored counts of earlier days."""
+    return anomaly.score_minutes(backfill_counts(spark, root), stored(spark, root))
 
 
 def raw_scan(spark: SparkSession, root: str, day: str = DEFAULT_DAY, hour: str | None = DEFAULT_HOUR) -> DataFrame:
@@ -146,6 +150,13 @@ def upsert_recounted_windows(spark: SparkSession, root: str) -> DataFrame:
     return read_archive(spark, out, COUNT_SCHEMA)
 
 
+def merge_postcode_spellings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stored counts with all spellings of a postcode added up, written by day and hour, read back."""
+    out = out or run_folder(spark, "merged-spellings")
+    overwrite_partitions(reconcile.merge_spellings(stored(spark, root)), out)
+    return read_archive(spark, out, COUNT_SCHEMA)
+
+
 def bounded_files(spark: SparkSession, root: str) -> DataFrame:
     """The archive written with files near 1 MB, reported per partition."""
     out = run_folder(spark, "bounded")

@@ -174,3 +174,25 @@ SELECT user_id, postcode, "timestamp" AT TIME ZONE 'UTC' AS "timestamp", webpage
 COUNT_ROWS_SQL = """
 SELECT postcode, "window" AT TIME ZONE 'UTC' AS "window", views, day, hour FROM view_counts
 """
+
+# Visits: a view over 30 minutes after the visitor's previous one starts a new visit.
+VISITOR_SESSIONS_SQL = """
+WITH gaps AS (
+  SELECT user_id, "timestamp" AT TIME ZONE 'UTC' AS ts, webpage,
+         coalesce("timestamp" - lag("timestamp") OVER (PARTITION BY user_id ORDER BY "timestamp") > INTERVAL 30 MINUTE, true) AS new
+  FROM view_archive WHERE "timestamp" IS NOT NULL),
+numbered AS (
+  SELECT *, sum(new::INT) OVER (PARTITION BY user_id ORDER BY ts RANGE UNBOUNDED PRECEDING) AS visit FROM gaps)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS views, count(DISTINCT webpage) AS pages,
+       arg_min(webpage, (epoch_us(ts), webpage)) AS entry_page, arg_min(webpage, (-epoch_us(ts), webpage)) AS exit_page
+FROM numbered GROUP BY user_id, visit
+"""
+
+# Stored counts with the spellings of each postcode added up.
+MERGED_SPELLINGS_SQL = """
+SELECT upper(regexp_replace(postcode, '[\\s\\x{001C}-\\x{001F}\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]', '', 'g')) AS place,
+       "window" AT TIME ZONE 'UTC' AS "window", sum(views) AS views,
+       strftime("window" AT TIME ZONE 'UTC', '%Y-%m-%d') AS day, strftime("window" AT TIME ZONE 'UTC', '%H') AS hour
+FROM (SELECT postcode, "window", max(views) AS views FROM view_counts GROUP BY postcode, "window")
+GROUP BY place, "window"
+"""

@@ -165,8 +165,8 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _delete_own_folder(spark: SparkSession, path: str) -> None:
-    """Removes a scratch folder this module created earlier in the same run."""
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Removes a scratch folder that the calling job created earlier in the same run."""
     files, folder = _file_system(spark, path)
     files.delete(folder, True)
 
@@ -214,28 +214,30 @@ def upsert_count_archive(spark: SparkSession, path: str, recounts: DataFrame, fm
     overwrite_partitions(merged.join(touched, list(PARTITION_KEYS), "left_semi").select(*COUNT_COLUMNS), path, fmt)
     # The lists of partitions are bounded by the hours that the archive spans.
     emptied = touched.join(merged, list(PARTITION_KEYS), "left_anti").collect()
-    if emptied:
-        _clear_partitions(spark, path, [(r["day"], r["hour"]) for r in emptied], fmt)
+    clear_partitions(spark, path, [(r["day"], r["hour"]) for r in emptied], fmt, COUNT_SCHEMA)
     rewritten = [(r["day"], r["hour"]) for r in touched.collect()]
-    _delete_own_folder(spark, staging)
-    _delete_own_folder(spark, f"{staging}-partitions")
+    delete_own_folder(spark, staging)
+    delete_own_folder(spark, f"{staging}-partitions")
     return rewritten
 
 
-def _clear_partitions(spark: SparkSession, path: str, partitions: list[tuple[str, str]], fmt: str) -> None:
-    """Empties the given day/hour partitions of the count archive at ``path``.
+def clear_partitions(spark: SparkSession, path: str, partitions: list[tuple[str, str]], fmt: str, schema: StructType) -> None:
+    """Empties the given day/hour partitions of the archive at ``path``.
 
     Each is an ``INSERT OVERWRITE`` of one fully named partition with no rows,
     through a temporary external table over the folder; Spark's write replaces
     the partition's files with nothing.
     """
-    name = f"count_archive_{uuid.uuid4().hex[:12]}"
-    register_partitioned_table(spark, name, path, COUNT_SCHEMA, fmt)
+    if not partitions:
+        return
+    name = f"archive_{uuid.uuid4().hex[:12]}"
+    register_partitioned_table(spark, name, path, schema, fmt)
+    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema if f.name not in PARTITION_KEYS)
     try:
         for day, hour in partitions:
             spark.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION (day = '{day}', hour = '{hour}') "
-                "SELECT CAST(NULL AS STRING), CAST(NULL AS TIMESTAMP), CAST(NULL AS BIGINT) WHERE false"
+                f"SELECT {nulls} WHERE false"
             )
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
