@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from viewstream.llm import katz, language, license_scan, packing, piece_codec, toxicity
-from viewstream.llm.texts import id_remainder
+from viewstream.llm.texts import id_remainder, sample_rows
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 BYTE_BPE, PIECES = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
@@ -116,3 +116,12 @@ def test_licence_notices_are_named(make_docs):
 def test_the_split_of_documents_is_a_checksum(spark):
     got = spark.range(50).select(id_remainder("id", 7).alias("r")).collect()
     assert [r.r for r in got] == [zlib.crc32(str(i).encode()) % 7 for i in range(50)]
+
+
+def test_samples_hold_the_smallest_hashes_of_each_value(spark):
+    rows = spark.range(5000).selectExpr("id as doc_id", "if(id % 50 = 0, 'rare', if(id % 7 = 0, null, 'common')) as kind")
+    ranked = defaultdict(list)
+    for r in rows.where("kind is not null").orderBy(F.xxhash64("doc_id")).collect():
+        ranked[r.kind].append(r.doc_id)
+    found = {r.doc_id for r in sample_rows(rows, 300, "kind").collect()}
+    assert found == {*ranked["rare"], *ranked["common"][:300]} and len(found) == 400

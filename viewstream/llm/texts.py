@@ -50,11 +50,17 @@ def id_remainder(column: str, divisor: int):
 def sample_rows(df: DataFrame, n: int, by: str) -> DataFrame:
     """For each value of ``by`` at most ``n`` rows, those with the smallest hashed doc_id.
 
-    The sample is stable, and spread evenly over the table. The ids are ranked
-    alone and partly before any shuffle; texts are read only for those picked.
+    The sample is stable, and spread evenly over the table. Rows are first
+    counted by the leading bits of their hash, so that only about ``n`` ids of
+    each value are ranked, however many there are; texts are read only for those
+    picked. Rows without ``by`` are left out.
     """
-    order = W.partitionBy(by).orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = df.select("doc_id", by).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    hashed = df.select("doc_id", by, F.xxhash64("doc_id").alias("hash")).withColumn("prefix", F.shiftright("hash", 48))
+    before = F.coalesce(F.sum("count").over(W.partitionBy(by).orderBy("prefix").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    needed = hashed.groupBy(by, "prefix").count().withColumn("before", before).where(F.col("before") < n)
+    few = hashed.join(needed.groupBy(by).agg(F.max("prefix").alias("last")), by).where("prefix <= last")
+    order = W.partitionBy(by).orderBy("hash", "doc_id")
+    picked = few.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
     return df.join(F.broadcast(picked.select("doc_id").distinct()), "doc_id", "left_semi")
 
 
