@@ -14,3 +14,11 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sf0001):
     assert not docs.where("text rlike '[0-9a-f]{24,}'").count()
     packed = corpus_pipeline.pack_sequences(spark, docs, sf0001)
     assert packed.select("doc_id").distinct().count() == sizes[4]
+
+
+def test_texts_that_differ_in_their_last_tenth_are_near_copies(spark, make_docs):
+    words = [f"w{i}" for i in range(1220)]
+    texts = [" ".join(words[:1000]), " ".join(words[:900] + words[1000:1100]), " ".join(words[:880] + words[1100:1220])]
+    # Of the five-word shingles, the second text shares 896 of 1,096 with the first, the third 876 of 1,116 with either.
+    kept = corpus_pipeline.remove_near_copies(spark, make_docs(texts), "")
+    assert {r.doc_id for r in kept.collect()} == {0, 2}
