@@ -1,4 +1,6 @@
 import hashlib
+import random
+import string
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -43,6 +45,26 @@ def test_redacted_texts_hold_no_secret(make_docs, scratch):
     assert all(not s for s in spans_of(scan_secrets(clean, f"{scratch}/two").collect()).values())
 
 
+def test_private_keys_are_redacted_to_their_end(make_docs, scratch):
+    random.seed(5)
+    base64 = lambda n: "".join(random.choices(string.ascii_letters + string.digits + "+/", k=n))
+    lines = [base64(64) for _ in range(12)] + [base64(9) + "="]  # keys made up for this test
+    long = [base64(64) for _ in range(8000)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"
+    block = "PGP PRIVATE KEY BLOCK-----"
+    body = "\n".join(lines)
+    keys = [
+        f"{begin}\n{body}\n{end}", f"{begin}\n{headers}{body}\n{end}", f"{begin}\\n" + "\\n".join(lines) + f"\\n{end}", f"{begin} {' '.join(lines)} {end}",
+        f"-----BEGIN {block}\nVersion: 1\n\n{body}\n=aB3d\n-----END {block}", "\n> ".join([begin, *lines, end]), "\n".join([begin, *long, end]),
+        f"{begin}\n{body}", f"{begin}\n{headers}{body}", f"-----BEGIN {block}\n\n{body}\n=aB3d", "\n".join([begin, *long]), f"{begin}\n{lines[0]}\n{lines[1][:7]}", begin,
+    ]
+    docs = make_docs([f"before {key}\nand after" for key in keys] + [f"{keys[7]}\n{keys[0]}\nand {keys[0]} after"])
+    found = scan_secrets(docs, f"{scratch}/keys").drop("blob")
+    clean = {r.doc_id: r.text for r in docs.join(found, "doc_id").select("doc_id", redact(F.col("text"), F.col("spans")).alias("text")).collect()}
+    assert clean == {**{i: "before [redacted]\nand after" for i in range(len(keys))}, len(keys): "[redacted]\n[redacted]\nand [redacted] after"}
+
+
 def test_fingerprints_match_brute_force(make_docs):
     texts = ["", None, "a", "one line of text " * 40, "first\nsecond\nthird\nfourth", "first\nsecond\nthird\nfourth", "same\n" * 50, "é日😀" * 100]
     plain = [t or "" for t in texts]
