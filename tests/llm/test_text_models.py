@@ -113,6 +113,12 @@ def test_licence_notices_are_named(make_docs):
     assert found == {(n, 1, "mit"), (n + 1, 0, "apache")}
 
 
+def test_word_pairs_of_a_long_line_are_whole(spark):
+    words = [f"w{i}" for i in range(9000)]
+    found = spark.createDataFrame([(words,)], "words array<string>").select(license_scan.ngrams(F.col("words"))).first()[0]
+    assert found == words + [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+
 def test_the_split_of_documents_is_a_checksum(spark):
     got = spark.range(50).select(id_remainder("id", 7).alias("r")).collect()
     assert [r.r for r in got] == [zlib.crc32(str(i).encode()) % 7 for i in range(50)]

@@ -40,7 +40,7 @@ def words(text: Column) -> Column:
 
 def ngrams(tokens: Column) -> Column:
     """Single words and pairs of neighbours."""
-    pairs = F.zip_with(F.slice(tokens, F.lit(1), F.greatest(F.size(tokens) - 1, F.lit(0))), F.slice(tokens, 2, FEATURES), lambda a, b: F.concat(a, F.lit(" "), b))
+    pairs = F.zip_with(F.slice(tokens, F.lit(1), F.greatest(F.size(tokens) - 1, F.lit(0))), F.slice(tokens, F.lit(2), F.size(tokens)), lambda a, b: F.concat(a, F.lit(" "), b))
     return F.concat(tokens, F.when(F.size(tokens) > 1, pairs).otherwise(F.array().cast("array<string>")))
 
 
