@@ -46,6 +46,10 @@ CASES = [
     (b'{"user_id":1,"postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":"p"}{"a":1}', "undecodable"),
     (b'{"user_id":1,"postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":"p"}}', "undecodable"),
     (b'{"user_id":1,"postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":"p"},{"a":1}', "undecodable"),
+    (b'{"user_id":1,"postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":"p"},"end"', "undecodable"),
+    (b'{"user_id":1,"postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":"p"},"end"] trailing', "undecodable"),
+    (b'{"user_id":1,"postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":"p"},5]', "undecodable"),
+    (b'{"user_id":1,"user_id":2,"postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":"p"}', "undecodable"),
     (b'{"user_id":1,"postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":"p"}\n', VALID),
     (b'{"user_id":1,"postcode":"x","timestamp":"2026-04-02 10:00:00\\n","webpage":"p"}', "timestamp_invalid"),
     (b'{"user_id":"1\\n","postcode":"x","timestamp":"2026-04-02 10:00:00","webpage":"p"}', "user_id_invalid"),

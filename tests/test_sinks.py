@@ -7,6 +7,7 @@ import pytest
 
 from viewstream.operators.checks import enforce_not_null
 from viewstream.schemas import RAW_REQUIRED, RAW_SCHEMA
+from viewstream.sinks import files as files_module
 from viewstream.sinks.files import (
     append_partitioned,
     compact,
@@ -110,15 +111,26 @@ def test_complete_rows_pass_the_required_check(spark, scratch, sf0001):
     assert read_archive(spark, scratch, RAW_SCHEMA).count() == df.count()
 
 
-def test_long_rows_after_many_short_ones_stay_within_the_file_limit(spark, scratch):
-    from viewstream.schemas import RAW_SCHEMA
-    from viewstream.sinks.files import file_report, write_bounded
-
-    # Made-up views whose pages turn long after the first 20,000 rows.
-    rows = spark.range(0, 40_000, 1, 1).selectExpr(
+@pytest.mark.parametrize("long, seconds", [(600, 1), (6_000, 1), (6_000, 10), (400_000, 200), (1_500_000, 4_000)])
+def test_long_rows_after_many_short_ones_stay_within_the_file_limit(spark, scratch, long, seconds):
+    # Made-up views whose pages turn long towards the end; with few of them, most of an hour is short.
+    rows = spark.range(0, 20_000, 1, 1).selectExpr(
         "cast(id as int) user_id", "'A' postcode", "timestamp_seconds(id) timestamp",
-        "if(id < 20000, 'p', repeat('p', 600)) webpage", "'2026-04-01' day", "'00' hour",
+        f"if(id < 19000 or id % {seconds} > 0, 'p', repeat('p', {long})) webpage", "'2026-04-01' day", "if(id < 19000, '00', '01') hour",
     )
     write_bounded(rows, scratch)
-    report = file_report(spark, scratch, RAW_SCHEMA).first()
-    assert report["rows"] == 40_000 and report["max_file_bytes"] <= 1_310_720
+    report = file_report(spark, scratch, RAW_SCHEMA)
+    assert report.agg({"rows": "sum"}).first()[0] == 20_000
+    files = read_archive(spark, scratch, RAW_SCHEMA).groupBy("_metadata.file_path", "_metadata.file_size").count()
+    assert files.where("file_size > 1310720 and count > 1").count() == 0
+    # Files are filled, but for one of each hour and those beside a long row.
+    assert files.count() <= files.agg({"file_size": "sum"}).first()[0] / 1_048_576 * 1.5 + 3
+
+
+def test_huge_hours_are_numbered_in_parts(spark, scratch, sf001, monkeypatch):
+    monkeypatch.setattr(files_module, "NUMBERED_BYTES", 20_000)
+    df = read_table(spark, sf001, "view_archive")
+    write_bounded(df, scratch, target_bytes=8_192)
+    back = read_archive(spark, scratch, RAW_SCHEMA)
+    assert back.groupBy("_metadata.file_path", "_metadata.file_size").count().where("file_size > 10240 and count > 1").count() == 0
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0

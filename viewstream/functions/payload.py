@@ -16,7 +16,8 @@ type, so a quoted number can be told from a number and a missing field from a
 JSON null. Everything runs as built-in expressions in the executors.
 
 The reason for a rejected message is ``undecodable`` when the value is null,
-empty, not UTF-8, not JSON or not an object; otherwise the first failing field
+empty, not UTF-8, not JSON, not an object alone or an object that names a field
+twice; otherwise the first failing field
 in the order above gives ``<field>_missing`` (absent or null) or
 ``<field>_invalid`` (present but malformed).
 """
@@ -56,10 +57,12 @@ def decode_page_views(df: DataFrame, value: str = "value") -> DataFrame:
     text = F.col(value).cast("string")
     is_object = F.is_valid_utf8(text) & text.rlike(r"^[ \t\r\n]*\{")
     # The parser ignores what follows a complete value. Parsed as the first of
-    # two array elements, an object is only accepted if nothing follows it.
-    closed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    # two array elements, an object is only accepted if nothing follows it. The
+    # second is the text's own hash, which the text itself cannot hold.
+    own_hash = F.xxhash64(text)
+    closed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), own_hash.cast("string"), F.lit("]")))
     staged = df.withColumn("_pair", F.when(is_object, closed))
-    alone = F.try_variant_get("_pair", "$[1]", "string") == F.lit("end")
+    alone = F.try_variant_get("_pair", "$[1]", "bigint") == own_hash
     staged = staged.withColumn("_doc", F.when(alone, F.variant_get("_pair", "$[0]", "variant")))
 
     staged = staged.select("*", *[F.variant_get("_doc", f"$.{f}", "variant").alias(f"_{f}_v") for f in FIELDS])

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -22,9 +22,8 @@ from viewstream.session import run_folder
 from viewstream.sources.archive import read_archive
 
 TARGET_FILE_BYTES = 1_048_576
-# Share of the target a file is planned to fill, leaving room for rows
-# longer than planned for.
-FILL_FACTOR = 0.8
+# Bytes of one hour that one task puts in order to number its files.
+NUMBERED_BYTES = 256 * TARGET_FILE_BYTES
 
 
 def _writer(df: DataFrame, fmt: str, max_records_per_file: int | None = None, cluster: bool = True):
@@ -63,29 +62,38 @@ def overwrite_partitions(df: DataFrame, path: str, fmt: str = "json", max_record
     _writer(df, fmt, max_records_per_file).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
 
 
-def long_row_bytes(df: DataFrame) -> float:
-    """Mean size of the longest tenth of all written JSON lines.
-
-    Long rows may follow one another, so a file is planned as if it held only such rows.
-    """
-    data_cols = [c for c in df.columns if c not in PARTITION_KEYS]
-    lines = df.select((F.octet_length(F.to_json(F.struct(*data_cols), JSON_OPTIONS)) + F.lit(1)).alias("size"))
-    long = lines.agg(F.percentile_approx("size", 0.9)).first()[0]
-    return float(lines.where(F.col("size") >= (long or 0)).agg(F.avg("size")).first()[0] or 1.0)
-
-
-def records_per_file(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    return max(1, int(target_bytes * FILL_FACTOR / long_row_bytes(df)))
+def line_bytes(df: DataFrame):
+    """Size of a row's JSON line in an archive file."""
+    return F.octet_length(F.to_json(F.struct(*[c for c in df.columns if c not in PARTITION_KEYS]), JSON_OPTIONS)) + F.lit(1)
 
 
 def write_bounded(df: DataFrame, path: str, target_bytes: int = TARGET_FILE_BYTES, fmt: str = "json") -> None:
-    """Appends ``df`` with each file held near ``target_bytes``.
+    """Appends ``df`` in files of at most 1.25 times ``target_bytes``, or a single longer row.
 
-    Spark limits files by rows, not bytes, so the row limit comes from the
-    size of the longest lines. In a stream, pair it with a trigger interval of at most
-    one minute: every micro-batch closes the files it opened.
+    Spark can limit files by rows only, so each row gets a file number from the
+    running total of bytes in its hour, and every task writes one file of an hour. A
+    row longer than a quarter of the target counts as a whole file of its own.
+    Huge hours are numbered in several parts. In a stream, call it per micro-batch:
+    every call closes the files it opened.
     """
-    append_partitioned(df, path, fmt, records_per_file(df, target_bytes))
+    size = line_bytes(df)
+    sized = df.withColumn("_bytes", F.when(size > target_bytes // 4, target_bytes).otherwise(size).cast("bigint"))
+    row = F.xxhash64(*df.columns)
+
+    def largest(*keys) -> int:
+        return sized.groupBy(*PARTITION_KEYS, *keys).agg(F.sum("_bytes").alias("n")).agg(F.max("n")).first()[0] or 0
+
+    hour = largest()
+    parts = -(-hour // NUMBERED_BYTES) or 1
+    part = F.pmod(row, F.lit(parts))
+    files = (largest(part) if parts > 1 else hour) // target_bytes + 1
+    tasks = max(files * parts, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rows = sized.withColumn("_part", part).withColumn("_row", row)
+    order = Window.partitionBy(*PARTITION_KEYS, "_part").orderBy(F.desc("_bytes"), "_row").rowsBetween(Window.unboundedPreceding, -1)
+    number = F.floor(F.coalesce(F.sum("_bytes").over(order), F.lit(0)) / target_bytes)
+    task = F.pmod(F.xxhash64(*PARTITION_KEYS) % tasks + number * parts + F.col("_part"), F.lit(tasks)).cast("int")
+    placed = rows.withColumn("_task", task).repartitionById(tasks, F.col("_task"))
+    append_partitioned(placed.select(*df.columns), path, fmt, cluster=False)
 
 
 def file_report(spark: SparkSession, path: str, schema, fmt: str = "json") -> DataFrame:
@@ -254,8 +262,8 @@ def start_bounded_stream(
     """Starts a partitioned file sink whose files stay small and young.
 
     Each micro-batch closes every file it opened, so a trigger ``interval`` of
-    at most one minute bounds a file's age; ``max_records_per_file`` (from
-    ``records_per_file``) bounds its size.
+    at most one minute bounds a file's age as long as a batch ends within it: give
+    the source a limit per batch. ``max_records_per_file`` bounds the rows of a file.
     """
     writer = (
         df.writeStream.format(fmt)
