@@ -27,6 +27,8 @@ CASES = [
     (archive_jobs.backfill_minute_counts, archive_sql.ARCHIVE_MINUTE_COUNTS_SQL),
     (archive_jobs.upsert_recounted_windows, archive_sql.MERGED_COUNTS_SQL),
     (archive_jobs.visitor_sessions, archive_sql.VISITOR_SESSIONS_SQL),
+    (archive_jobs.page_flow, archive_sql.PAGE_FLOW_SQL),
+    (archive_jobs.visitor_retention, archive_sql.VISITOR_RETENTION_SQL),
     (archive_jobs.merge_postcode_spellings, archive_sql.MERGED_SPELLINGS_SQL),
 ]
 

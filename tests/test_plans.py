@@ -46,7 +46,7 @@ def test_sql_functions_run_in_the_jvm(spark, sf0001):
     assert not any(op in _plan(df) for op in PYTHON_OPERATORS)
 
 
-@pytest.mark.parametrize("job", [topic_jobs.event_watermark, topic_jobs.late_events], ids=["event_watermark", "late_events"])
+@pytest.mark.parametrize("job", [topic_jobs.event_watermark, topic_jobs.late_messages], ids=["event_watermark", "late_messages"])
 def test_watermark_jobs_decode_once(spark, sf0001, job):
     df = job(spark, sf0001)
     df.collect()

@@ -32,7 +32,9 @@ def test_outputs_of_the_main_job_can_be_kept_in_shape(spark, scratch, sf0001):
     assert stream_jobs.ingest_and_count_views(spark, sf0001, f"{scratch}/job").count() == n
     data = f"{scratch}/job/data"
     per_hour = pipeline.read_fanout(spark, data).groupBy("kind", "day", "hour").agg(F.count_distinct("_metadata.file_path").alias("n"))
-    assert per_hour.agg(F.max("n")).first()[0] <= pipeline.WRITERS_PER_HOUR * 2
+    # One input file makes one task, so each hour is one file; counts come from the tasks of a shuffle.
+    assert per_hour.where("kind <> 'agg'").agg(F.max("n")).first()[0] == 1
+    assert per_hour.agg(F.max("n")).first()[0] <= 2
 
     compact(spark, data, f"{scratch}/raw", RAW_SCHEMA, kind=pipeline.RAW)
     raw = pipeline.read_output(spark, data, pipeline.RAW)

@@ -91,11 +91,15 @@ def test_stream_counts_stay_within_bounds(spark, sf001):
     assert all(k[1] < latest for k in counts)
 
 
-def test_topic_source_reads_every_record_once(spark, sf0001):
-    got = stream_jobs.topic_source(spark, sf0001)
+def test_topic_source_reads_every_record_once(spark, scratch, sf0001):
     src = read_table(spark, sf0001, "view_messages")
-    assert got.count() == src.count()
-    assert got.exceptAll(src).count() == 0
+    for i, chunk in enumerate(_chunks(spark, sf0001, 2)):
+        chunk.write.parquet(f"{scratch}/view_messages.parquet/part={i}")
+        for _ in range(2):  # the second call finds nothing new
+            got = stream_jobs.topic_source(spark, scratch, f"{scratch}/out")
+            want = spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{scratch}/view_messages.parquet")
+            assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    assert got.count() == src.count() and got.exceptAll(src).count() == 0
 
 
 def test_archive_replay_counts_closed_windows(spark, sf0001):
@@ -110,9 +114,13 @@ def test_archive_replay_counts_closed_windows(spark, sf0001):
 
 
 def test_sql_stream_runs_user_sql(spark, sf0001):
-    out = stream_jobs.sql_stream(spark, sf0001)
-    assert set(out.columns) == {"postcode", "window", "views"}
-    assert out.count() > 0
+    counts = stream_jobs.sql_stream(spark, sf0001).select("postcode", "window", "views")
+    want = stream_jobs.stream_views_per_minute(spark, sf0001).select("postcode", "window", "views")
+    assert counts.count() and counts.exceptAll(want).count() == 0 and want.exceptAll(counts).count() == 0
+    sql = "SELECT user_id, webpage FROM page_views WHERE webpage LIKE '%/%'"
+    picked = stream_jobs.sql_stream(spark, sf0001, sql)
+    views = topic_jobs.json_ingest(spark, sf0001).where("webpage LIKE '%/%'").select("user_id", "webpage")
+    assert picked.count() and picked.exceptAll(views).count() == 0 and views.exceptAll(picked).count() == 0
 
 
 def test_main_job_over_restarts_keeps_outputs_in_step(spark, scratch, sf0001):

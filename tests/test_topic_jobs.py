@@ -55,7 +55,7 @@ def test_watermark_and_late_events(spark, sf001, valid):
         end = _end(f["timestamp"])
         if w is not None and end <= int(w.timestamp() * 1000) and end <= final:
             late.add((tp, off))
-    got_late = {(r.topic_partition, r.msg_offset) for r in topic_jobs.late_events(spark, sf001).collect()}
+    got_late = {(r.topic_partition, r.msg_offset) for r in topic_jobs.late_messages(spark, sf001).collect()}
     assert got_late == late
 
 

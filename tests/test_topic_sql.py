@@ -18,7 +18,7 @@ CASES = [
     (topic_jobs.topic_ingest_rate, topic_sql.INGEST_RATE_SQL),
     (topic_jobs.partition_event_time_lag, topic_sql.PARTITION_LAG_SQL),
     (topic_jobs.event_watermark, topic_sql.EVENT_WATERMARK_SQL),
-    (topic_jobs.late_events, topic_sql.LATE_EVENTS_SQL),
+    (topic_jobs.late_messages, topic_sql.LATE_MESSAGES_SQL),
     (topic_jobs.late_rows_per_hour, topic_sql.LATE_ROWS_PER_HOUR_SQL),
     (topic_jobs.watermark_delay_coverage, topic_sql.DELAY_COVERAGE_SQL),
     (stream_jobs.resumable_ingest, topic_sql.ENRICHED_VIEWS_SQL),

@@ -35,6 +35,8 @@ FIELDS = ("user_id", "postcode", "timestamp", "webpage")
 _JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Accepted event-time text: date, space, time, optional fraction, nothing after.
 _EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
+# The same with a T, and with Z or an offset after it: date, time, sign, hours, minutes.
+_ISO_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?)(?: ?(?:Z|([+-])([0-9]{2}):([0-5][0-9])))?\z"
 # A whole number written without an exponent, however many zeros follow its point.
 _WHOLE_NUMBER = r"^-?[0-9]+(\.0*)?\z"
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -46,9 +48,12 @@ def _kind_is_number(kind: Column) -> Column:
     return kind.isin(*_INTEGRAL, *_FLOATING) | kind.startswith("DECIMAL")
 
 
-def decode_page_views(df: DataFrame, value: str = "value") -> DataFrame:
+def decode_page_views(df: DataFrame, value: str = "value", any_offset: bool = False) -> DataFrame:
     """``df`` with the four decoded fields and ``reason`` added as columns.
 
+    With ``any_offset``, event times in ISO form count as well: ``T`` for the space,
+    and ``Z`` or an offset of up to 18 hours at the end, which is taken off.
+
     ``reason`` is ``valid`` for a valid message; the fields are null unless
     the message is valid. The work is laid out as successive projections, so
     the payload is parsed once and each field inspected once; one nested
@@ -82,6 +87,17 @@ def decode_page_views(df: DataFrame, value: str = "value") -> DataFrame:
         F.when(F.col("_webpage_k") == F.lit("STRING"), F.variant_get("_webpage_v", "$", "string")).alias("_webpage"),
     )
 
+    shift = F.lit(0)
+    if any_offset:
+        parts = lambda i: F.regexp_extract("_ts_text", _ISO_TIME, i)
+        sign = F.when(parts(3) == "-", -60_000).otherwise(60_000)
+        # Null unless the text has this form, and then its local time and offset.
+        iso = F.when(F.col("_ts_text").rlike(_ISO_TIME), F.concat_ws(" ", parts(1), parts(2)))
+        minutes = F.when(parts(4) == "", 0).otherwise(parts(4).cast("int") * 60 + parts(5).cast("int"))
+        staged = staged.select("*", iso.alias("_local"), (sign * minutes).alias("_shift"))
+        staged = staged.withColumn("_ts_text", F.when(F.abs("_shift") <= 18 * 3_600_000, F.coalesce("_local", "_ts_text")).otherwise(F.lit("")))
+        shift = F.col("_shift")
+
     n = F.col("_uid_number")
     # The decimal keeps 18 fraction digits; the text shows whether more follow.
     exponent = F.col("_uid_text").rlike("[eE]") & (F.col("_uid_text").try_cast("double") == n.cast("double"))
@@ -99,7 +115,7 @@ def decode_page_views(df: DataFrame, value: str = "value") -> DataFrame:
     well_formed = ts.rlike(_EVENT_TIME) & (year >= 1) & (hour < 24) & (minute < 60) & (second < 60)
     seconds = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
     millis = F.when(F.length(ts) > 19, F.rpad(F.substring(ts, 21, 3), 3, "0")).otherwise(F.lit("000")).cast("bigint")
-    event_time = F.when(well_formed, F.timestamp_millis(F.unix_millis(seconds) + millis))
+    event_time = F.when(well_formed, F.timestamp_millis(F.unix_millis(seconds) + millis - shift))
     staged = staged.select("*", F.when(whole, n.cast("int")).alias("_user_id"), event_time.alias("_timestamp"))
 
     def missing(f: str) -> Column:

@@ -31,19 +31,19 @@ def _by_hour(counts: DataFrame) -> DataFrame:
     )
 
 
-def earlier_levels(hours: DataFrame, first_day: int) -> DataFrame:
+def earlier_levels(hours: DataFrame, first_day: int, last_day: int) -> DataFrame:
     """Mean and spread per minute before each day, from views and squares summed by ``HOUR_KEY``.
 
-    On the first day, which has nothing before it, one view a minute is expected.
+    The first day has nothing before it and is measured against all days.
     """
     before = W.partitionBy("postcode", "hour_of_day").orderBy("day_number").rowsBetween(W.unboundedPreceding, -1)
     minutes = (F.col("day_number") - F.lit(first_day)) * MINUTES
-    past = lambda column: F.coalesce(F.sum(column).over(before), F.lit(0)) / minutes
+    overall = lambda column: F.sum(column).over(W.partitionBy("postcode", "hour_of_day")) / ((last_day - first_day + 1) * MINUTES)
+    past = lambda column: F.when(minutes > 0, F.coalesce(F.sum(column).over(before), F.lit(0)) / minutes).otherwise(overall(column))
     known = hours.groupBy(*HOUR_KEY).agg(F.sum("views").alias("views"), F.sum("squares").alias("squares"))
-    mean = F.when(minutes > 0, past("views")).otherwise(1.0)
-    variance = F.when(minutes > 0, past("squares")).otherwise(1.0) - F.col("expected_views") ** 2
+    variance = past("squares") - F.col("expected_views") ** 2
     return (
-        known.withColumn("expected_views", mean)
+        known.withColumn("expected_views", past("views"))
         .withColumn("spread", F.greatest(F.sqrt(F.greatest(variance, F.lit(0.0))), F.sqrt("expected_views"), F.lit(1.0)))
         .select(*HOUR_KEY, "expected_views", "spread")
     )
@@ -67,15 +67,15 @@ def score_minutes(recent: DataFrame, history: DataFrame, threshold: float = THRE
     """
     recent, past = _by_hour(recent), _by_hour(stored_counts(history))
     span = recent.agg(F.min("window"), F.max("window"), F.min("day_number"), F.max("day_number")).first()
-    oldest = past.agg(F.min("day_number")).first()[0]
-    first_day = min((d for d in (oldest, span[2]) if d is not None), default=0)
+    days = [d for d in (*past.agg(F.min("day_number"), F.max("day_number")).first(), *span[2:]) if d is not None]
+    first_day, last_day = min(days, default=0), max(days, default=0)
     sums = past.groupBy(*HOUR_KEY).agg(F.sum("views").alias("views"), F.sum(F.col("views") * F.col("views")).alias("squares"))
     # Only hours busy enough to make silence unusual need a level on every day.
     busy = sums.groupBy("postcode", "hour_of_day").agg(F.sum("views").alias("total"), F.min("day_number").alias("since"))
     days = F.explode(F.sequence(F.col("since"), F.greatest("since", F.lit(span[3] or 0)))).alias("day_number")
     blank = busy.where(F.col("total") >= threshold * threshold * MINUTES).select("postcode", days, "hour_of_day").unionByName(recent.select(*HOUR_KEY).distinct())
     none = F.lit(0).cast("long")
-    levels = earlier_levels(sums.unionByName(blank.select("*", none.alias("views"), none.alias("squares"))), first_day)
+    levels = earlier_levels(sums.unionByName(blank.select("*", none.alias("views"), none.alias("squares"))), first_day, last_day)
 
     first, last = (F.lit(t).cast("timestamp") for t in span[:2])
     columns = ["postcode", "window", "views", "expected_views", "spread"]

@@ -73,6 +73,16 @@ def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
     return visits.visitor_sessions(archive(spark, root))
 
 
+def page_flow(spark: SparkSession, root: str) -> DataFrame:
+    """How often each page is followed by each other page within a visit."""
+    return visits.page_flow(archive(spark, root))
+
+
+def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many visitors first seen on one day come back on later days."""
+    return visits.visitor_retention(archive(spark, root))
+
+
 def traffic_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     """Archive minute counts scored against each postcode's stored counts of earlier days."""
     return anomaly.score_minutes(backfill_counts(spark, root), stored(spark, root))

@@ -196,3 +196,25 @@ SELECT upper(regexp_replace(postcode, '[\\s\\x{001C}-\\x{001F}\\x{0085}\\x{00A0}
 FROM (SELECT postcode, "window", max(views) AS views FROM view_counts GROUP BY postcode, "window")
 GROUP BY place, "window"
 """
+
+# Moves from page to page within visits.
+PAGE_FLOW_SQL = """
+WITH v AS (
+  SELECT webpage, "timestamp" AS ts,
+         lead(webpage) OVER w AS next_page, lead("timestamp") OVER w AS next_ts
+  FROM view_archive WHERE "timestamp" IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id ORDER BY "timestamp", webpage COLLATE "binary")),
+totals AS (SELECT webpage, count(*) AS views FROM v GROUP BY webpage)
+SELECT webpage AS from_page, next_page AS to_page, count(*) AS moves, count(*) / any_value(views) AS share
+FROM v JOIN totals USING (webpage) WHERE next_ts - ts <= INTERVAL 30 MINUTE GROUP BY 1, 2
+"""
+
+# Visitors of each first day who come back later.
+VISITOR_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day FROM view_archive WHERE "timestamp" IS NOT NULL),
+c AS (SELECT *, min(day) OVER (PARTITION BY user_id) AS cohort FROM d),
+n AS (SELECT cohort, count(DISTINCT user_id) AS cohort_visitors FROM c GROUP BY cohort)
+SELECT strftime(cohort, '%Y-%m-%d') AS cohort_day, CAST(day - cohort AS INTEGER) AS days_later, count(*) AS visitors,
+       any_value(cohort_visitors) AS cohort_visitors, count(*) / any_value(cohort_visitors) AS share
+FROM c JOIN n USING (cohort) GROUP BY cohort, day
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewstream.sources.topic import valid_page_views
+from viewstream.streaming import pipeline
 from viewstream.tables import read_table
 
 VIEWS = {
@@ -27,6 +28,8 @@ SQL_FUNCTIONS = {
     "CAST(date_from_unix_date(CAST(floor(unix_micros(ts) / 86400000000D) AS INT)) AS STRING)",
     "hour_key": "(ts TIMESTAMP) RETURNS STRING RETURN "
     "lpad(CAST(CAST(floor(pmod(unix_micros(ts), 86400000000L) / 3600000000D) AS INT) AS STRING), 2, '0')",
+    "hour_start": "(ts TIMESTAMP) RETURNS TIMESTAMP RETURN "
+    "timestamp_micros(unix_micros(ts) - pmod(unix_micros(ts), 3600000000L))",
     "window_end": "(ts TIMESTAMP, seconds INT) RETURNS TIMESTAMP RETURN "
     "timestamp_micros(unix_micros(ts) - pmod(unix_micros(ts), seconds * 1000000L) + seconds * 1000000L)",
     "pick_option": "(i INT, options ARRAY<STRING>) RETURNS STRING RETURN "
@@ -54,6 +57,36 @@ FROM topic FULL OUTER JOIN archive USING (day) FULL OUTER JOIN stored USING (day
 """
 
 
+# Archived views of each hour by whether the stored counts include them. Views of
+# windows that have not closed yet are open; what is missing otherwise came too late.
+HOURLY_AUDIT = """
+WITH archived AS (
+  SELECT hour_start(timestamp) AS hour_start, count(*) AS archived_views,
+         count_if(window_end(timestamp, 60) > (SELECT max(timestamp) - INTERVAL 5 SECONDS FROM live_page_views)) AS open_views
+  FROM live_page_views GROUP BY 1),
+counted AS (
+  SELECT hour_start(window - INTERVAL 1 MINUTE) AS hour_start, sum(views) AS counted_views
+  FROM live_page_view_counts GROUP BY 1)
+SELECT hour_start, archived_views, coalesce(counted_views, 0) AS counted_views, open_views,
+       archived_views - coalesce(counted_views, 0) - open_views AS dropped_views
+FROM archived LEFT JOIN counted USING (hour_start)
+"""
+
+LIVE_VIEWS = {"live_page_views": pipeline.RAW, "live_page_view_counts": pipeline.AGG, "live_quarantine": pipeline.QUARANTINE}
+
+
+def register_live_tables(spark: SparkSession, data: str) -> list[str]:
+    """Registers the outputs of the main streaming job in folder ``data``, and the SQL functions.
+
+    Each table shows what was committed when it was registered; register again to
+    see later batches. ``day`` and ``hour`` are text, and filters on them prune.
+    """
+    register_functions(spark)
+    for view, kind in LIVE_VIEWS.items():
+        pipeline.read_output(spark, data, kind).createOrReplaceTempView(view)
+    return list(LIVE_VIEWS)
+
+
 def register_functions(spark: SparkSession) -> None:
     for name, body in SQL_FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{body}")

@@ -99,12 +99,12 @@ def event_watermark(spark: SparkSession, root: str) -> DataFrame:
     return marked.select("topic_partition", "msg_offset", "timestamp", "watermark")
 
 
-def late_events(spark: SparkSession, root: str) -> DataFrame:
+def late_messages(spark: SparkSession, root: str) -> DataFrame:
     """Valid messages whose one-minute window had closed when they arrived.
 
-    These are the messages a stream with a per-message watermark leaves out
-    of its counts, among windows that close before the input ends; they
-    still go to the raw archive.
+    A stream whose watermark moved with every message would leave all of them
+    out of its counts. One that runs in batches counts some of them:
+    ``live_jobs.late_events`` tells which it leaves out.
     """
     marked = lateness.with_watermark(_arrivals(spark, root, "postcode"))
     return marked.where(F.col("late") & F.col("closed")).select(

@@ -138,7 +138,7 @@ SELECT topic_partition, msg_offset, "timestamp", prior_max - INTERVAL 5 SECOND A
 """
 
 # Valid messages whose window had closed when they arrived, among windows closed by the end.
-LATE_EVENTS_SQL = f"""
+LATE_MESSAGES_SQL = f"""
 SELECT topic_partition, msg_offset, postcode, "timestamp", "window" FROM ({_MARKED})
 WHERE "window" <= prior_max - INTERVAL 5 SECOND AND "window" <= final_max - INTERVAL 5 SECOND
 """

@@ -7,9 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from viewstream.operators import counts
-from viewstream.sinks.topic import to_messages
+from viewstream.operators.checks import enforce_not_null
+from viewstream.schemas import DRAW_SCHEMA
+from viewstream.session import run_folder
+from viewstream.sinks.topic import read_published, start_publish_files, to_messages
 from viewstream.sources import synthetic
-from viewstream.tables import read_table
+from viewstream.tables import read_table, table_path
 
 POSTCODES = "postcodes"
 PAGES = "pages"
@@ -58,3 +61,18 @@ def generate_page_views(
         rows = read_table(spark, root, "view_draws").count()
     draws = synthetic.synthetic_draws(spark, rows, start, rows_per_second, max_late_ms, seed)
     return to_messages(synthetic.label_draws(draws, postcode_list, page_list))
+
+
+def publish_traffic_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Labels the raw draws as a stream, publishes each as a message and returns the topic read back.
+
+    An empty label list fails before anything is published, a null user, postcode or
+    page when it comes. Another call with the same folder publishes only new draws.
+    """
+    postcodes, pages = _lists(spark, root)
+    out = out or run_folder(spark, "traffic")
+    draws = spark.readStream.schema(DRAW_SCHEMA).parquet(table_path(root, "view_draws") + "*")
+    views = enforce_not_null(synthetic.label_draws(draws, postcodes, pages), ("user_id", "postcode", "webpage"))
+    query = start_publish_files(views, f"{out}/topic", f"{out}/checkpoint", {"availableNow": True})
+    query.awaitTermination()
+    return read_published(spark, f"{out}/topic")

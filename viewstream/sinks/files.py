@@ -57,9 +57,11 @@ def append_partitioned(
     _writer(df, fmt, max_records_per_file, cluster).mode("append").save(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, fmt: str = "json", max_records_per_file: int | None = None) -> None:
+def overwrite_partitions(
+    df: DataFrame, path: str, fmt: str = "json", max_records_per_file: int | None = None, cluster: bool = True
+) -> None:
     """Writes ``df`` replacing only the partitions it has rows for."""
-    _writer(df, fmt, max_records_per_file).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
+    _writer(df, fmt, max_records_per_file, cluster).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
 
 
 def line_bytes(df: DataFrame):
@@ -67,9 +69,13 @@ def line_bytes(df: DataFrame):
     return F.octet_length(F.to_json(F.struct(*[c for c in df.columns if c not in PARTITION_KEYS]), JSON_OPTIONS)) + F.lit(1)
 
 
-def write_bounded(df: DataFrame, path: str, target_bytes: int = TARGET_FILE_BYTES, fmt: str = "json") -> None:
+def write_bounded(
+    df: DataFrame, path: str, target_bytes: int = TARGET_FILE_BYTES, fmt: str = "json", overwrite: bool = False
+) -> None:
     """Appends ``df`` in files of at most 1.25 times ``target_bytes``, or a single longer row.
 
+    With ``overwrite``, the day and hour partitions that it has rows for are replaced.
+
     Spark can limit files by rows only, so each row gets a file number from the
     running total of bytes in its hour, and every task writes one file of an hour. A
     row longer than a quarter of the target counts as a whole file of its own.
@@ -93,7 +99,10 @@ def write_bounded(df: DataFrame, path: str, target_bytes: int = TARGET_FILE_BYTE
     number = F.floor(F.coalesce(F.sum("_bytes").over(order), F.lit(0)) / target_bytes)
     task = F.pmod(F.xxhash64(*PARTITION_KEYS) % tasks + number * parts + F.col("_part"), F.lit(tasks)).cast("int")
     placed = rows.withColumn("_task", task).repartitionById(tasks, F.col("_task"))
-    append_partitioned(placed.select(*df.columns), path, fmt, cluster=False)
+    if overwrite:
+        overwrite_partitions(placed.select(*df.columns), path, fmt, cluster=False)
+    else:
+        append_partitioned(placed.select(*df.columns), path, fmt, cluster=False)
 
 
 def file_report(spark: SparkSession, path: str, schema, fmt: str = "json") -> DataFrame:
@@ -179,10 +188,15 @@ def delete_own_folder(spark: SparkSession, path: str) -> None:
     files.delete(folder, True)
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    files, folder = _file_system(spark, path)
+    return files.exists(folder)
+
+
 def written_by_stream(spark: SparkSession, path: str) -> bool:
     """Whether a streaming sink keeps its commit log in ``path``."""
-    files, log = _file_system(spark, f"{path.rstrip('/')}/_spark_metadata")
-    return files.exists(log)
+    return folder_exists(spark, f"{path.rstrip('/')}/_spark_metadata")
 
 
 def merge_count_archive(

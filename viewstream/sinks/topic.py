@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewstream.functions.payload import encode_page_view
+from viewstream.functions.payload import JSON_OPTIONS, encode_page_view
+from viewstream.schemas import PAGE_VIEW_SCHEMA
 from viewstream.sources.topic import TOPIC
 
 
@@ -26,6 +28,11 @@ def publish_files(messages: DataFrame, path: str) -> None:
     messages.select("value").write.mode("append").text(path)
 
 
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The four fields of every message published to ``path`` by this library."""
+    return spark.read.text(path).select(F.from_json("value", PAGE_VIEW_SCHEMA, JSON_OPTIONS).alias("v")).select("v.*")
+
+
 def start_publish_files(views: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Publishes a stream of page views as text lines, one keyless message per line."""
     writer = to_messages(views).writeStream.format("text").option("path", path).option("checkpointLocation", checkpoint)
