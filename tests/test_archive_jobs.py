@@ -102,8 +102,7 @@ def test_anomaly_scores_flag_spikes_and_outages(spark):
     counts = _counts(spark, views)
     scored = score_minutes(counts, counts).collect()
     assert len(scored) == 360
-    later = [r for r in scored if r.window.day > 23]
-    assert sorted((r.window.day, r.window.minute, r.views) for r in later if r.anomalous) == [(27, 31, 0), (28, 8, 900)]
+    assert sorted((r.window.day, r.window.minute, r.views) for r in scored if r.anomalous) == [(27, 31, 0), (28, 8, 900)]
     spike = next(r for r in scored if r.views == 900)
     assert spike.expected_views == pytest.approx(dict(normal)[spike.window], abs=0.1)
 

@@ -67,8 +67,8 @@ def score_minutes(recent: DataFrame, history: DataFrame, threshold: float = THRE
     """
     recent, past = _by_hour(recent), _by_hour(stored_counts(history))
     span = recent.agg(F.min("window"), F.max("window"), F.min("day_number"), F.max("day_number")).first()
-    days = [d for d in (*past.agg(F.min("day_number"), F.max("day_number")).first(), *span[2:]) if d is not None]
-    first_day, last_day = min(days, default=0), max(days, default=0)
+    known = [d for d in (*past.agg(F.min("day_number"), F.max("day_number")).first(), *span[2:]) if d is not None]
+    first_day, last_day = min(known, default=0), max(known, default=0)
     sums = past.groupBy(*HOUR_KEY).agg(F.sum("views").alias("views"), F.sum(F.col("views") * F.col("views")).alias("squares"))
     # Only hours busy enough to make silence unusual need a level on every day.
     busy = sums.groupBy("postcode", "hour_of_day").agg(F.sum("views").alias("total"), F.min("day_number").alias("since"))
