@@ -8,7 +8,7 @@ from viewstream.operators.counts import views_per_window
 from viewstream.plans import catalog, live_jobs, live_sql, stream_jobs, topic_jobs
 from viewstream.schemas import COUNT_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from viewstream.session import run_folder
-from viewstream.sinks.files import file_report
+from viewstream.sinks.files import file_report, publish_partitions
 from viewstream.sources.archive import read_archive
 from viewstream.sources.topic import read_export_stream
 from viewstream.streaming import pipeline, spans, upkeep
@@ -122,3 +122,25 @@ def test_upkeep_follows_the_stream(spark, odd, scratch):
 
     with pytest.raises(InterruptedError):
         spans.ingest_by_span(spark, f"{scratch}/landing", scratch, after_batch=keep_up)
+
+
+def test_live_tables_show_each_new_batch_once_committed(spark, odd, scratch):
+    spans.land_spans(topic_jobs.messages(spark, odd), f"{scratch}/landing")
+    seen = []
+
+    def publish(span):
+        if not seen:  # the stream has written to the folder before
+            catalog.register_live_tables(spark, f"{scratch}/data")
+        publish_partitions(spark, "live_page_views")
+        want = pipeline.read_output(spark, f"{scratch}/data", pipeline.RAW)
+        table = spark.table("live_page_views")
+        assert _same(table, want)
+        seen.append(table.select("day", "hour").distinct().count())
+        if len(seen) == 3:
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        spans.ingest_by_span(spark, f"{scratch}/landing", scratch, after_batch=publish)
+    assert seen[0] < seen[1] < seen[2]
+    plan = spark.sql("SELECT * FROM live_page_views WHERE day = '2026-04-02' AND hour = '03'")._jdf.queryExecution().executedPlan().toString()
+    assert "hour" in plan.split("PartitionFilters: [")[1].split("]")[0]

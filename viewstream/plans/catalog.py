@@ -8,7 +8,10 @@ then run over them, with filters on ``day`` and ``hour`` pruning the archives.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from viewstream.schemas import COUNT_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA
+from viewstream.sinks.files import publish_partitions, register_partitioned_table
 from viewstream.sources.topic import valid_page_views
 from viewstream.streaming import pipeline
 from viewstream.tables import read_table
@@ -72,19 +75,26 @@ SELECT hour_start, archived_views, coalesce(counted_views, 0) AS counted_views,
 FROM archived LEFT JOIN counted USING (hour_start)
 """
 
-LIVE_VIEWS = {"live_page_views": pipeline.RAW, "live_page_view_counts": pipeline.AGG, "live_quarantine": pipeline.QUARANTINE}
+LIVE_TABLES = {
+    "live_page_views": (pipeline.RAW, RAW_SCHEMA),
+    "live_page_view_counts": (pipeline.AGG, COUNT_SCHEMA),
+    "live_quarantine": (pipeline.QUARANTINE, StructType([*QUARANTINE_SCHEMA, *RAW_SCHEMA[-2:]])),
+}
 
 
 def register_live_tables(spark: SparkSession, data: str) -> list[str]:
-    """Registers the outputs of the main streaming job in folder ``data``, and the SQL functions.
+    """Registers the outputs of the main streaming job in folder ``data`` as tables, and the SQL functions.
 
-    Each table shows what was committed when it was registered; register again to
-    see later batches. ``day`` and ``hour`` are text, and filters on them prune.
+    A table of that name is registered anew. ``publish_partitions`` or a
+    ``PartitionPublisher`` adds the partitions of later batches. ``day`` and ``hour``
+    are text, and filters on them prune.
     """
     register_functions(spark)
-    for view, kind in LIVE_VIEWS.items():
-        pipeline.read_output(spark, data, kind).createOrReplaceTempView(view)
-    return list(LIVE_VIEWS)
+    for name, (kind, schema) in LIVE_TABLES.items():
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        register_partitioned_table(spark, name, data, schema, kind=kind)
+        publish_partitions(spark, name)
+    return list(LIVE_TABLES)
 
 
 def register_functions(spark: SparkSession) -> None:

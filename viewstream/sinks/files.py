@@ -22,6 +22,8 @@ from viewstream.session import run_folder
 from viewstream.sources.archive import read_archive
 
 TARGET_FILE_BYTES = 1_048_576
+# Table properties that name the streamed folder, and output, a table shows.
+STREAMED_FROM, STREAMED_KIND = "viewstream.streamed_from", "viewstream.kind"
 # Bytes of one hour that one task puts in order to number its files.
 NUMBERED_BYTES = 256 * TARGET_FILE_BYTES
 
@@ -155,26 +157,63 @@ def compact(
     overwrite_partitions(df, destination, fmt)
 
 
-def register_partitioned_table(spark: SparkSession, name: str, path: str, schema, fmt: str = "json") -> None:
-    """Registers ``path`` as an external table partitioned by day and hour."""
+def register_partitioned_table(
+    spark: SparkSession, name: str, path: str, schema, fmt: str = "json", kind: str | None = None
+) -> None:
+    """Registers ``path`` as an external table partitioned by day and hour.
+
+    On a folder that a stream has written, the table gets its partitions from the
+    sink's commit log; ``kind`` then picks one output, as for ``compact``.
+    """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     options = ""
     if fmt == "json":
         opts = {k: v for k, v in JSON_OPTIONS.items() if k != "ignoreNullFields"}
         options = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in opts.items()) + ")"
+    location, properties = path, ""
+    if written_by_stream(spark, path):
+        # Spark ignores partition keys and their types where it finds a commit log,
+        # so the table has an empty folder of its own and only its partitions lie here.
+        location = run_folder(spark, "table")
+        properties = f" TBLPROPERTIES ('{STREAMED_FROM}' = '{path.rstrip('/')}', '{STREAMED_KIND}' = '{kind or ''}')"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {fmt}{options} "
-        f"PARTITIONED BY ({', '.join(PARTITION_KEYS)}) LOCATION '{path}'"
+        f"PARTITIONED BY ({', '.join(PARTITION_KEYS)}) LOCATION '{location}'{properties}"
     )
 
 
+def _committed_partitions(spark: SparkSession, path: str, kind: str) -> dict[str, str]:
+    """The day and hour folders that a stream has committed files to, by partition specification."""
+    found = {}
+    for file in spark.read.schema("value string").text(path).inputFiles():
+        folder = file.rsplit("/", 1)[0]
+        *above, day, hour = folder.split("/")
+        if not kind or above[-1] == f"kind={kind}":
+            found[f"{day}/{hour}"] = folder
+    return found
+
+
 def publish_partitions(spark: SparkSession, name: str) -> None:
     """Adds every committed partition folder of table ``name`` to the catalog.
 
     Partitions become visible as soon as their files are committed, without
-    waiting for the hour to close; no success marker is needed.
+    waiting for the hour to close; no success marker is needed. For a streamed
+    folder they come from its commit log, so no folder is scanned.
     """
-    spark.catalog.recoverPartitions(name)
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    if STREAMED_FROM not in properties:
+        spark.catalog.recoverPartitions(name)
+        return
+    known = {r["partition"] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    committed = _committed_partitions(spark, properties[STREAMED_FROM], properties[STREAMED_KIND])
+    new = []
+    for partition, folder in committed.items():
+        if partition not in known:
+            keys = ", ".join("{}='{}'".format(*key.split("=", 1)) for key in partition.split("/"))
+            new.append(f"PARTITION ({keys}) LOCATION '{folder}'")
+    if new:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(new)}")
+    spark.catalog.refreshTable(name)
 
 
 def _file_system(spark: SparkSession, path: str):
