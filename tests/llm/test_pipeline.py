@@ -22,3 +22,11 @@ def test_texts_that_differ_in_their_last_tenth_are_near_copies(spark, make_docs)
     # Of the five-word shingles, the second text shares 896 of 1,096 with the first, the third 876 of 1,116 with either.
     kept = corpus_pipeline.remove_near_copies(spark, make_docs(texts), "")
     assert {r.doc_id for r in kept.collect()} == {0, 2}
+
+
+def test_secrets_are_blanked_whatever_the_columns(spark, make_docs):
+    # A made-up credential; the table also has columns named like those used inside.
+    docs = make_docs(["nothing here", "token = abcdef123 end", None, ""], extra=True)
+    clean = corpus_pipeline.blank_secrets(spark, docs, "")
+    assert clean.columns == docs.columns
+    assert [(r.text, r.n_chars, r.spans) for r in clean.orderBy("doc_id").collect()] == [("nothing here", 12, "x"), ("[redacted] end", 14, "x"), (None, None, "x"), ("", 0, "x")]

@@ -65,6 +65,16 @@ def test_private_keys_are_redacted_to_their_end(make_docs, scratch):
     assert clean == {**{i: "before [redacted]\nand after" for i in range(len(keys))}, len(keys): "[redacted]\n[redacted]\nand [redacted] after"}
 
 
+def test_text_between_key_lines_stays(make_docs, scratch):
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    prose = " It is followed by lines of base64 that nobody should ever publish anywhere." * 200
+    texts = [f"A key starts with {begin}.{prose} Then comes {end} and that is all.", f"{begin}\n{'aB3/' * 16}\nThe key was cut here.{prose}\n{end}"]
+    docs = make_docs(texts)
+    found = scan_secrets(docs, f"{scratch}/prose").drop("blob")
+    clean = [r.text for r in docs.join(found, "doc_id").orderBy("doc_id").select(redact(F.col("text"), F.col("spans")).alias("text")).collect()]
+    assert clean == [texts[0].replace(begin, "[redacted]"), f"[redacted]\nThe key was cut here.{prose}\n{end}"]
+
+
 def test_fingerprints_match_brute_force(make_docs):
     texts = ["", None, "a", "one line of text " * 40, "first\nsecond\nthird\nfourth", "first\nsecond\nthird\nfourth", "same\n" * 50, "é日😀" * 100]
     plain = [t or "" for t in texts]

@@ -29,9 +29,9 @@ class Rule:
     least: int = 1
 
 
-# A private key runs from its BEGIN line to its END line. If that is missing, it runs on over known header lines
-# and base64, whose lines may be quoted, indented or joined by an escaped line break. Repeats are possessive, so
-# that Java's matcher does not recurse on long keys.
+# A private key runs from its BEGIN line over known header lines and base64, whose lines may be quoted, indented or
+# joined by an escaped line break, and takes in the END line if that follows; ordinary text ends it. Repeats are
+# possessive, so that Java's matcher does not recurse on long keys.
 KEY_LABEL = r"[A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
 KEY_GAP = r"""(?:\\+[nr]|[\s"'`>#*|,;+])++"""
 KEY_LINE_ENDS = r"""(?=["'`,;]*+(?:\s*+(?:\z|-----)|[\r\n]|\\+[nr]))"""
@@ -40,7 +40,7 @@ KEY_BODY = (
     rf"(?:{KEY_GAP}[A-Za-z0-9+/]{{16,}}+=*+)*+"
     rf"(?:{KEY_GAP}[A-Za-z0-9+/]++(?:=++|{KEY_LINE_ENDS}))?+(?:{KEY_GAP}=[A-Za-z0-9+/]{{4}}{KEY_LINE_ENDS})?+"
 )
-PRIVATE_KEY = rf"-----BEGIN {KEY_LABEL}(?:(?:(?!-----(?:BEGIN|END) )[\s\S])*+-----END {KEY_LABEL}|{KEY_BODY})"
+PRIVATE_KEY = rf"-----BEGIN {KEY_LABEL}{KEY_BODY}(?:(?:{KEY_GAP})?+-----END {KEY_LABEL})?+"
 
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
