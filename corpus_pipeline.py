@@ -40,9 +40,12 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces every secret by a marker; all documents stay."""
     found = scan_secrets(docs, run_folder(spark, "secret-ledger")).where(F.size("spans") > 0).select("doc_id", "spans").dropDuplicates(["doc_id"])
-    text = F.when(F.col("spans").isNotNull(), redact(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    blanked = docs.join(found, "doc_id", "left").withColumn("text", text)
-    return blanked.withColumn("n_chars", F.when(F.col("spans").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+    joined = docs.join(found, "doc_id", "left")
+    spans = found["spans"]
+    text = F.when(spans.isNotNull(), redact(docs["text"], spans)).otherwise(docs["text"])
+    length = F.when(spans.isNotNull(), F.length(text).cast("long")).otherwise(docs["n_chars"])
+    changed = {"text": text, "n_chars": length}
+    return joined.select(*[changed.get(c, docs[c]).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
