@@ -15,14 +15,13 @@ from viewstream.llm.texts import id_remainder, sample_rows
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 BYTE_BPE, PIECES = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
-ODD = ["", None, " ", "a", "line\n\nbreaks \n ", "tabs\t and  spaces", "héllo 日本語 😀", "<|endoftext|> it's", "▁ sign \x00", "long " * 3000, "x" * 5000, "a", "a"]
+ODD = ["", None, " ", "a", "line\n\nbreaks \n ", "tabs\t and  spaces", "héllo 日本語 😀", "<|endoftext|> it's", "x <|endoftext|><|endoftext|>  y<|endof", "text|>", "▁ sign \x00", "long " * 3000, "x" * 5000, "a", "a"]
 
 
 def test_packed_pieces_restore_every_document(make_docs):
     random.seed(1)
     texts = ODD + [" ".join(random.choices(["alpha", "beta", "gamma.", "delta"], k=random.randint(1, 900))) for _ in range(120)]
     tokenizer = Tokenizer.from_file(BYTE_BPE)
-    tokenizer.encode_special_tokens = True
     documents, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack(make_docs(texts, extra=True), BYTE_BPE).collect():
         documents[r.doc_id].append((r.start, r.ids))

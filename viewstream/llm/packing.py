@@ -42,7 +42,7 @@ class Vocabulary:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
@@ -88,6 +88,21 @@ def unit_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts[:-1])
 
 
+def with_special(starts: np.ndarray, raw: bytes, offsets: np.ndarray, special: list[bytes]) -> np.ndarray:
+    """``starts`` where each occurrence of a ``special`` token is a word of its own."""
+    for token in special:
+        at = raw.find(token)
+        while at >= 0:
+            end = at + len(token)
+            # Not where one text ends like the token and the next goes on like it.
+            within = np.searchsorted(offsets, at, side="right") == np.searchsorted(offsets, end)
+            if within:
+                around = [at] if end == len(raw) else [at, end]
+                starts = np.union1d(starts[(starts <= at) | (starts >= end)], around)
+            at = raw.find(token, end if within else at + 1)
+    return starts
+
+
 def encode(data: np.ndarray, offsets: np.ndarray, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, and where each text's ids start and the last one's end.
 
@@ -96,13 +111,14 @@ def encode(data: np.ndarray, offsets: np.ndarray, path: str) -> tuple[np.ndarray
     if not len(data):
         return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
     known = _vocabulary(path)
-    starts = unit_starts(data, offsets)
+    raw = data.tobytes()
+    starts = with_special(unit_starts(data, offsets), raw, offsets, known.special)
     lengths = np.diff(np.append(starts, len(data)))
     powers = np.multiply.accumulate(np.full(int(lengths.max()), BASE, dtype=np.uint64))
     terms = BYTE_CODES[data]
     terms *= powers[np.arange(len(data), dtype=np.int32) - np.repeat(starts.astype(np.int32), lengths)]
     hashes, first, word = np.unique(mix(np.add.reduceat(terms, starts)), return_index=True, return_inverse=True)
-    raw, begins, ends = data.tobytes(), starts[first], starts[first] + lengths[first]
+    begins, ends = starts[first], starts[first] + lengths[first]
     entry = known.find(hashes, lambda i: raw[begins[i] : ends[i]].decode())[word]
     counts = known.sizes[entry]
     ends = np.cumsum(counts)
