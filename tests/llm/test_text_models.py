@@ -4,6 +4,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from functools import lru_cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,7 +62,7 @@ def test_best_path_has_the_largest_score():
         assert sum(scores[model.pieces[i]] for i in model.best_path([word])[0]) == pytest.approx(best[-1])
 
 
-def test_language_model_sums_to_one_and_counts_exactly(spark, make_docs):
+def test_language_model_counts_exactly(make_docs):
     random.seed(2)
     texts = ["", None, "unheard words"] + [" ".join(random.choices("a b c d e f g h".split(), weights=range(1, 9), k=random.randint(0, 12))) for _ in range(60)]
     docs = make_docs(texts, extra=True)
@@ -73,11 +74,52 @@ def test_language_model_sums_to_one_and_counts_exactly(spark, make_docs):
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in own)
         assert (scores[i].n_tokens, scores[i].n_known, scores[i].train_tokens) == (len(own), sum(counts[w] > 0 for w in own), total)
         assert scores[i].base_score == pytest.approx(base)
-    seen = spark.createDataFrame([(1, b, w, n) for b in range(3) for w in range(4) for n in [b * 3 + w] if n], "doc_id long, before long, word long, n int")
-    model = katz.KatzModel(seen)
-    every = spark.createDataFrame([(b, w) for b in (0, 1, 2, 77) for w in (0, 1, 2, 3, 99)], "before long, word long")
-    for r in model.probabilities(every).groupBy("before").agg(F.sum("p").alias("p")).collect():
-        assert r.p == pytest.approx(1.0)
+    assert katz.score_texts(make_docs([]), F.lit(True)).count() == 0
+    assert {r.score for r in katz.score_texts(docs, F.lit(False)).collect()} == {0.0}
+
+
+def plain_back_off(texts, order):
+    """A direct back-off model: a function of (words before, word), and its vocabulary."""
+    counts = [Counter() for _ in range(order + 1)]
+    for words in texts:
+        for i in range(len(words)):
+            for n in range(1, order + 1):
+                counts[n][tuple(words[i - n + 1 : i + 1]) if i >= n - 1 else ("<s>", *words[: i + 1])] += 1
+    left = [None] + [katz.discounts([sum(c == r for c in counts[n].values()) for r in range(1, 7)]) for n in range(1, order + 1)]
+    discounted = lambda n, c: left[n][c] if c <= 5 else c
+    total = counts[1].total() + 1
+    unknown = 1 - sum(discounted(1, c) for c in counts[1].values()) / total
+
+    @lru_cache(None)
+    def weight(n, context):
+        after = {g[-1]: c for g, c in counts[n].items() if g[:-1] == context}
+        size = sum(after.values()) + 1
+        return size, (1 - sum(discounted(n, c) for c in after.values()) / size) / (1 - sum(p(context, w, n - 1) for w in after))
+
+    @lru_cache(None)
+    def p(before, word, n=order):
+        if n == 1:
+            return discounted(1, counts[1][(word,)]) / total if counts[1][(word,)] else unknown
+        context = before[-(n - 1):] if len(before) >= n - 1 and "<s>" not in before[-(n - 1):] else ("<s>", *(w for w in before if w != "<s>"))
+        size, rest = weight(n, context)
+        c = counts[n][(*context, word)]
+        return discounted(n, c) / size if c else rest * p(before, word, n - 1)
+
+    return p, [w for w, in counts[1]]
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_language_model_scores_equal_a_direct_model(make_docs, monkeypatch, order):
+    random.seed(5)
+    monkeypatch.setattr(katz, "KEYS_PER_RANGE", 50)
+    texts = ["", None, "unheard words", "a b unheard a b"] + [" ".join(random.choices("a b c d e f g h i j".split(), weights=range(1, 11), k=random.randint(0, 12))) for _ in range(60)]
+    words = [[*re.findall(r"\S+", t or ""), "</s>"] for t in texts]
+    p, vocabulary = plain_back_off(words[4:], order)
+    for before in [(), ("a",), ("a", "b"), ("unheard", "a"), ("j", "i")]:
+        assert sum(p(before, w) for w in [*vocabulary, "unheard"]) == pytest.approx(1.0)
+    scores = {r.doc_id: r.score for r in katz.score_texts(make_docs(texts).repartition(5), F.col("doc_id") > 3, order).collect()}
+    for i, own in enumerate(words):
+        assert scores[i] == pytest.approx(sum(math.log10(p(tuple(own[:k]), w)) for k, w in enumerate(own)))
 
 
 def test_languages_on_held_out_documents(spark, make_docs, sf001):
