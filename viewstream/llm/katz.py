@@ -27,23 +27,26 @@ from viewstream.llm.texts import BASE, documents, id_and_text, id_remainder, mat
 
 START, END = 1, 2
 DISCOUNTED = 5
-KEYS_PER_RANGE = 1 << 19
+KEYS_PER_RANGE = 1 << 21
+SPARE_BITS = 20
 SLICES = "n_tokens long, ids binary, learn binary, starts binary, words binary, codes binary"
 QUESTIONS = "slice long, kind int, part int, keys binary, amounts binary"
 ANSWERS = "slice long, kind int, part int, n int, sums binary, owned binary, seen array<double>"
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Eight-byte values as one plane for each of their bytes, which compresses well; zero planes on top are left out."""
+    """Eight-byte values, compressed as one plane for each of their bytes; zero planes on top are left out."""
     whole = np.ascontiguousarray(values).view(np.uint64).ravel()
     width = max(1, (int(whole.max(initial=0)).bit_length() + 7) // 8)
-    return bytes([width]) + whole.view(np.uint8).reshape(-1, 8).T[:width].tobytes()
+    planes = np.ascontiguousarray(whole.view(np.uint8).reshape(-1, 8).T[:width])
+    return np.array([width, len(whole)]).tobytes() + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def unpack(data: bytes, dtype: type = np.uint64) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    values[:, : data[0]] = planes.T
+    width, n = np.frombuffer(data, np.int64, count=2).tolist()
+    values = np.zeros((n, 8), np.uint8)
+    if n:
+        values[:, :width] = np.frombuffer(pa.decompress(data[16:], width * n, codec="zstd"), np.uint8).reshape(width, n).T
     return values.ravel().view(dtype)
 
 
@@ -65,20 +68,25 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Slice:
-    """The tokens of a slice, and for each length the distinct n-grams and contexts with every token's place among them."""
+    """The tokens of a slice, and for each length the distinct n-grams and contexts with every token's place among them.
 
-    def __init__(self, row: dict, order: int):
+    Words are told apart by 64-bit hashes. Those of longer n-grams lose their low
+    bytes as far as ``bits`` allows.
+    """
+
+    def __init__(self, row: dict, order: int, bits: int):
         self.ids, self.starts = unpack(row["ids"], np.int64), unpack(row["starts"], np.int64)
         self.learn = np.repeat(unpack(row["learn"]), np.diff(self.starts)).astype(float)
         words, codes = unpack(row["words"]), unpack(row["codes"], np.int64)
         self.grams, self.contexts = {1: (words, codes)}, {}
         tokens = gram = words[codes]
+        kept = np.uint64(2**64 - 256 ** (max(64 - bits, 0) // 8))
         for n in range(2, order + 1):
             context = np.roll(gram, 1)
             context[self.starts[:-1]] = START
             gram = mix(context * BASE + tokens)
             self.contexts[n] = np.unique(context, return_inverse=True)
-            self.grams[n] = np.unique(gram, return_inverse=True)
+            self.grams[n] = np.unique(gram & kept, return_inverse=True)
 
 
 def _ask(slice_id: int, kind: int, keys: np.ndarray, amounts: np.ndarray, parts: int) -> Iterator[tuple]:
@@ -201,12 +209,15 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
     """
     marked = id_and_text(docs).withColumn("learn", F.coalesce(learn, F.lit(False)))
     corpus = materialize(marked.mapInArrow(_encode, SLICES).withColumn("slice", F.monotonically_increasing_id()), "word-slices")
-    parts = 1 + int(corpus.agg(F.sum("n_tokens")).first()[0] or 0) // KEYS_PER_RANGE
+    tokens = int(corpus.agg(F.sum("n_tokens")).first()[0] or 0)
+    parts = 1 + tokens // KEYS_PER_RANGE
+    # With these many bits, fewer than one n-gram in a million shares its hash with another, whatever the table's size.
+    bits = tokens.bit_length() + SPARE_BITS
 
     def count(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                text = Slice(row, order)
+                text = Slice(row, order, bits)
                 for n, (keys, places) in text.grams.items():
                     amounts = np.bincount(places, weights=text.learn, minlength=len(keys))[None]
                     yield from _table(list(_ask(row["slice"], n, keys, amounts, parts)), QUESTIONS).to_batches()
@@ -220,7 +231,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
 
     def weigh(n):
         def run(left: pa.Table, right: pa.Table) -> pa.Table:
-            row, text = left.to_pylist()[0], Slice(left.to_pylist()[0], n)
+            row, text = left.to_pylist()[0], Slice(left.to_pylist()[0], n, bits)
             return _table(list(_ask(row["slice"], -n, text.contexts[n][0], model.context_sums(text, _answers(right), n), parts)), QUESTIONS)
 
         return run
@@ -229,7 +240,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
         answers = answers.unionByName(materialize(add_up(with_answers(weigh(n), QUESTIONS), parts), "back-off-weights"))
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        text, found = Slice(left.to_pylist()[0], order), _answers(right)
+        text, found = Slice(left.to_pylist()[0], order, bits), _answers(right)
         counts = found[1][0][0][text.grams[1][1]]
         base = np.log10((counts + 0.1) / (model.tokens + 0.1 * (model.types + 1)))
         own = lambda values: np.add.reduceat(values, text.starts[:-1])
