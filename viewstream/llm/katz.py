@@ -27,6 +27,7 @@ from viewstream.llm.texts import BASE, documents, id_and_text, id_remainder, mat
 
 START, END = 1, 2
 DISCOUNTED = 5
+TOKENS_PER_SLICE = 1_500_000
 KEYS_PER_RANGE = 1 << 21
 SPARE_BITS = 20
 SLICES = "n_tokens long, ids binary, learn binary, starts binary, words binary, codes binary"
@@ -59,12 +60,24 @@ def _table(rows: list[tuple], schema: str) -> pa.Table:
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices of documents; each document's words are followed by one end."""
+    pieces, size = [], 0
     for batch in slices(batches):
         hashes, first = word_hashes(*text_buffer(batch.column("text")))
-        words, codes = np.unique(np.insert(hashes, first[1:], END), return_inverse=True)
         ids, learn = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("doc_id", "learn"))
-        row = (len(codes), pack(ids), pack(learn), pack(first + np.arange(len(first))), pack(words), pack(codes.astype(np.int64)))
-        yield from _table([row], SLICES).to_batches()
+        pieces.append((np.insert(hashes, first[1:], END), ids, learn, np.diff(first) + 1))
+        size += len(pieces[-1][0])
+        if size >= TOKENS_PER_SLICE:
+            yield from _slice_row(pieces)
+            pieces, size = [], 0
+    if pieces:
+        yield from _slice_row(pieces)
+
+
+def _slice_row(pieces: list[tuple[np.ndarray, ...]]) -> list[pa.RecordBatch]:
+    tokens, ids, learn, lengths = (np.concatenate(column) for column in zip(*pieces))
+    words, codes = np.unique(tokens, return_inverse=True)
+    starts = np.append(0, np.cumsum(lengths))
+    return _table([(len(codes), pack(ids), pack(learn), pack(starts), pack(words), pack(codes))], SLICES).to_batches()
 
 
 class Slice:
