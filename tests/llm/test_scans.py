@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from viewstream.llm.secret_scan import redact, scan_secrets
-from viewstream.llm.text_sketch import edited_fingerprints
+from viewstream.llm.text_sketch import edited_fingerprints, following
 
 # Credentials made up for these tests.
 KEY = "AKIA" + "Q" * 16
@@ -96,3 +96,9 @@ def test_fingerprints_match_brute_force(make_docs):
         assert (round(rows[i].near_edited, 9), round(rows[i].near_next, 9)) == (alike(text, edited), alike(text, after))
     assert rows[4].fingerprint == rows[5].fingerprint != rows[3].fingerprint
     assert edited_fingerprints(make_docs([])).count() == 0
+
+
+def test_next_document_of_ids_far_apart(spark):
+    ids = sorted([-(2**63), -5, *range(100, 400), 10**12, 2**63 - 1], reverse=True)
+    found = following(spark.createDataFrame([(i, 1) for i in ids], "doc_id long, n_chars long")).collect()
+    assert {r.doc_id: r.follower for r in found} == dict(zip(ids, [*ids[1:], ids[0]])) and len(found) == len(ids)

@@ -23,7 +23,6 @@ DIGEST_BITS = 40
 TABLES = 3
 PRINTED_CELLS = 4
 PEELING_STEPS = 15
-IDS_PER_BUCKET = 10_000
 RECOVERED = TABLES
 
 
@@ -119,16 +118,15 @@ def differences(pairs: DataFrame) -> DataFrame:
 def following(ids: DataFrame) -> DataFrame:
     """doc_id, follower and n_chars (of doc_id): the next smaller id, and the largest after the smallest.
 
-    Ids are put in order within buckets of their range; only one row per bucket
-    meets in a single task.
+    Ids are put in order within ranges that hold similar numbers of them, however
+    far apart they lie; only one row per range meets in a single task.
     """
-    low, high, count = ids.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1, ((high or 0) - (low or 0) + 1) * IDS_PER_BUCKET // max(count, 1))
-    bucketed = ids.withColumn("bucket", F.expr(f"doc_id div {width}L") - F.when(F.col("doc_id") < 0, 1).otherwise(0))
-    tops = bucketed.groupBy("bucket").agg(F.max("doc_id").alias("top"))
+    ranged = materialize(ids.repartitionByRange("doc_id").withColumn("bucket", F.spark_partition_id()), "id-ranges")
+    high = ranged.agg(F.max("doc_id")).first()[0]
+    tops = ranged.groupBy("bucket").agg(F.max("doc_id").alias("top"))
     tops = tops.select("bucket", F.lead("top").over(W.orderBy(F.desc("bucket"))).alias("below"))
     inside = F.lead("doc_id").over(W.partitionBy("bucket").orderBy(F.desc("doc_id")))
-    return bucketed.withColumn("inside", inside).join(tops, "bucket").select("doc_id", "n_chars", F.coalesce("inside", "below", F.lit(high)).alias("follower"))
+    return ranged.withColumn("inside", inside).join(tops, "bucket").select("doc_id", "n_chars", F.coalesce("inside", "below", F.lit(high)).alias("follower"))
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
