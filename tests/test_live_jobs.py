@@ -75,6 +75,14 @@ def test_figures_lost_with_a_stopped_run_are_worked_out_again(spark, live, scrat
     assert spark.read.schema(spans.BATCH_SCHEMA).parquet(f"{scratch}/batches").collect() == [want]
 
 
+def test_a_large_span_is_landed_in_many_files(spark, odd, scratch, monkeypatch):
+    monkeypatch.setattr(spans, "MESSAGES_PER_FILE", 100)
+    spans.land_spans(topic_jobs.messages(spark, odd), scratch)
+    landed = spark.read.parquet(scratch).groupBy("span", "_metadata.file_path").count()
+    assert landed.agg(F.max("count")).first()[0] == 100
+    assert landed.agg(F.sum("count")).first()[0] == topic_jobs.messages(spark, odd).count()
+
+
 def test_any_sql_runs_over_the_live_tables(spark, live):
     catalog.register_live_tables(spark, f"{live}/data")
     types = dict(spark.table("live_page_views").dtypes)

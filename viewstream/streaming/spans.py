@@ -21,17 +21,23 @@ from viewstream.streaming import pipeline
 
 SIX_HOURS = 21_600
 DELAY_SECONDS = 5
+# A landed file is read by one task, so a span of many messages needs many files.
+MESSAGES_PER_FILE = 50_000
 # One row per batch: start of its span and largest event time so far, both in epoch
 # microseconds, and its messages, invalid messages and valid messages left uncounted.
 BATCH_SCHEMA = "batch_start bigint, lag bigint, invalid bigint, dropped bigint, latest bigint"
 
 
 def land_spans(messages: DataFrame, landing: str, span_seconds: int = SIX_HOURS) -> None:
-    """Writes ``messages`` under ``landing``, one folder per span; a finished landing stays as it is."""
+    """Writes ``messages`` under ``landing``, one folder per span; a finished landing stays as it is.
+
+    Each folder holds files of at most ``MESSAGES_PER_FILE`` messages, which a batch decodes side by side.
+    """
     if folder_exists(messages.sparkSession, f"{landing}/_SUCCESS"):
         return
     spanned = messages.withColumn("span", F.unix_micros(window_start("log_time", span_seconds)))
-    spanned.hint("rebalance", "span").write.mode("overwrite").partitionBy("span").parquet(landing)
+    writer = spanned.hint("rebalance", "span").write.mode("overwrite").option("maxRecordsPerFile", str(MESSAGES_PER_FILE))
+    writer.partitionBy("span").parquet(landing)
 
 
 def batch_figures(closed: int | None, window_seconds: int = MINUTE) -> list[Column]:
@@ -68,7 +74,7 @@ def ingest_by_span(
         figures = batch_figures(_watermark(latest, delay_seconds))
         messages = read_export_stream(spark, f"{landing}/span={span}")
         query = pipeline.start_ingest_and_count(
-            messages, f"{out}/data", f"{out}/checkpoint", delay=f"{delay_seconds} seconds", trigger={"availableNow": True}, fmt=fmt, figures=figures
+            messages, f"{out}/data", f"{out}/checkpoint", delay=f"{delay_seconds} seconds", trigger={"availableNow": True}, fmt=fmt, figures=figures, keep_position=True
         )
         query.awaitTermination()
         observed = [p.observedMetrics[pipeline.FIGURES] for p in query.recentProgress if pipeline.FIGURES in p.observedMetrics]
@@ -104,7 +110,8 @@ def read_batches(spark: SparkSession, out: str, delay_seconds: int = DELAY_SECON
 
 def dropped_messages(views: DataFrame, batches: DataFrame, span_seconds: int = SIX_HOURS, window_seconds: int = MINUTE) -> DataFrame:
     """The valid messages (with ``log_time``) that arrived after their window had closed, with ``window``, ``batch_start`` and ``watermark``."""
-    marks = batches.select("batch_start", F.col("closed_before").alias("watermark"))
+    # One row per batch.
+    marks = F.broadcast(batches.select("batch_start", F.col("closed_before").alias("watermark")))
     placed = views.withColumn("window", window_end("timestamp", window_seconds)).withColumn("batch_start", window_start("log_time", span_seconds))
     return placed.join(marks, "batch_start").where(F.col("window") <= F.col("watermark"))
 
