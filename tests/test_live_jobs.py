@@ -83,6 +83,12 @@ def test_a_large_span_is_landed_in_many_files(spark, odd, scratch, monkeypatch):
     assert landed.agg(F.sum("count")).first()[0] == topic_jobs.messages(spark, odd).count()
 
 
+def test_the_main_job_decodes_each_message_once(spark, odd, scratch):
+    query = pipeline.start_ingest_and_count(stream_jobs.topic_stream(spark, odd), f"{scratch}/data", f"{scratch}/checkpoint", trigger={"availableNow": True})
+    query.awaitTermination()
+    assert sum(p.numInputRows for p in query.recentProgress) == topic_jobs.messages(spark, odd).count()
+
+
 def test_any_sql_runs_over_the_live_tables(spark, live):
     catalog.register_live_tables(spark, f"{live}/data")
     types = dict(spark.table("live_page_views").dtypes)
