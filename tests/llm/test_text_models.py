@@ -147,6 +147,18 @@ def test_toxicity_on_made_up_insults(make_docs, spark):
     assert {r.predicted for r in toxicity.score_toxicity(make_docs(ODD), untrained).collect()} == {0}
 
 
+def test_toxicity_learns_from_every_labelled_document(make_docs, spark):
+    # Words made up for this test. Only 30 documents, the last by hashed id, hold the second insult.
+    random.seed(6)
+    last = {r.id for r in spark.range(2600).orderBy(F.xxhash64("id").desc()).limit(30).collect()}
+    insult = lambda i: ["otherinsult" if i in last else "nastyword"] if i < 2600 else []
+    texts = [" ".join(random.choices([f"word{k}" for k in range(50)], k=6) + insult(i)) for i in range(5200)]
+    labels = spark.range(5200).select(F.col("id").alias("doc_id"), (F.col("id") < 2600).cast("int").alias("toxic"))
+    model = toxicity.learn_toxicity(make_docs(texts), labels)
+    new = make_docs(["word1 word2 otherinsult word3", "word4 nastyword word5", "word6 word7 word8"])
+    assert [r.predicted for r in toxicity.score_toxicity(new, model).orderBy("doc_id").collect()] == [1, 1, 0]
+
+
 def test_licence_notices_are_named(make_docs):
     texts = ODD + ["some words\nReleased under the MIT License.\nmore", "Licensed under the Apache License, Version 2.0", "He has a license to drive under the bridge."]
     n = len(ODD)
