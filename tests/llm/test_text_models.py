@@ -159,6 +159,12 @@ def test_toxicity_learns_from_every_labelled_document(make_docs, spark):
     assert [r.predicted for r in toxicity.score_toxicity(new, model).orderBy("doc_id").collect()] == [1, 1, 0]
 
 
+def test_toxic_words_are_added_up_before_they_are_written(make_docs, spark):
+    texts = make_docs(["one made-up insult"] * 80).selectExpr("text", "'en' as lang", "doc_id % 2 as toxic").repartition(40)
+    words = toxicity._vocabulary(texts, 80, 0.5, tasks=2)
+    assert {r.word: len(r.uses) for r in words.collect()} and "Coalesce 2" in words._jdf.queryExecution().executedPlan().toString()
+
+
 def test_licence_notices_are_named(make_docs):
     texts = ODD + ["some words\nReleased under the MIT License.\nmore", "Licensed under the Apache License, Version 2.0", "He has a license to drive under the bridge."]
     n = len(ODD)
