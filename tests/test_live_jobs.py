@@ -89,6 +89,11 @@ def test_the_main_job_decodes_each_message_once(spark, odd, scratch):
     assert sum(p.numInputRows for p in query.recentProgress) == topic_jobs.messages(spark, odd).count()
 
 
+def test_the_audit_reads_the_archived_views_once(spark, odd, live):
+    plan = live_jobs.audit_live_counts(spark, odd, live)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("live_page_views[") == 1
+
+
 def test_any_sql_runs_over_the_live_tables(spark, live):
     catalog.register_live_tables(spark, f"{live}/data")
     types = dict(spark.table("live_page_views").dtypes)

@@ -62,11 +62,15 @@ FROM topic FULL OUTER JOIN archive USING (day) FULL OUTER JOIN stored USING (day
 
 # Archived views of each hour by whether the stored counts include them. Views of
 # windows that have not closed yet are open; what is missing otherwise came too late.
+# The archive is read once: the latest time is taken from its few rows per minute.
 HOURLY_AUDIT = """
-WITH archived AS (
-  SELECT hour_start(timestamp) AS hour_start, count(*) AS archived_views,
-         count_if(window_end(timestamp, 60) > (SELECT max(timestamp) - INTERVAL 5 SECONDS FROM live_page_views)) AS open_views
+WITH minutes AS (
+  SELECT window_end(timestamp, 60) AS window, count(*) AS views, max(timestamp) AS latest
   FROM live_page_views GROUP BY 1),
+archived AS (
+  SELECT hour_start(window - INTERVAL 1 MINUTE) AS hour_start, sum(views) AS archived_views,
+         sum(CASE WHEN window > closed THEN views ELSE 0 END) AS open_views
+  FROM (SELECT window, views, max(latest) OVER () - INTERVAL 5 SECONDS AS closed FROM minutes) GROUP BY 1),
 counted AS (
   SELECT hour_start(window - INTERVAL 1 MINUTE) AS hour_start, sum(views) AS counted_views
   FROM live_page_view_counts GROUP BY 1)
